@@ -333,3 +333,38 @@ def top_products_by_sales(items: DataFrame, orders: DataFrame, products: DataFra
         cents_to_amount("sales_cents").alias("sales"),
         "units",
     ).orderBy("rank")
+
+
+#: Return reasons that mean the order was not delivered complete and intact.
+FULFILMENT_DEFECT_REASONS = ("Damaged", "Wrong Item")
+
+
+def otif_by_carrier(shipments_fact: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per carrier: share of its orders delivered on time and in full.
+
+    An order counts for each carrier that shipped part of it. It is on time
+    when every one of that carrier's shipments for it was delivered by the
+    estimate, and in full when no return for it cites a fulfilment defect
+    (damaged or wrong item). Shipments are rolled up per order first.
+    """
+    per_order = shipments_fact.filter(F.col("order_id").isNotNull()).groupBy("carrier", "order_id").agg(
+        F.bool_and("is_on_time").alias("on_time")
+    )
+    defects = (
+        returns.filter(F.col("reason").isin(*FULFILMENT_DEFECT_REASONS))
+        .select("order_id")
+        .distinct()
+        .withColumn("defect", F.lit(True))
+    )
+    flagged = per_order.join(defects, "order_id", "left").withColumn(
+        "in_full", F.col("defect").isNull()
+    )
+    agg = flagged.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("on_time").alias("on_time_orders"),
+        F.count_if("in_full").alias("in_full_orders"),
+        F.count_if(F.col("on_time") & F.col("in_full")).alias("otif_orders"),
+    )
+    return agg.withColumn("otif_rate", safe_ratio("otif_orders", "orders")).orderBy(
+        F.desc("orders"), F.asc_nulls_last("carrier")
+    )

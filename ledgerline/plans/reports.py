@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import crm, marts, model, summaries, support, trends
+from ledgerline.operators import crm, marts, model, sketches, summaries, support, trends
 from ledgerline.operators.insights import executive_insights as _insights
 from ledgerline.plans.inputs import Sources
 
@@ -238,3 +238,24 @@ def executive_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     return _insights(
         monthly_revenue(spark, source_dir), margin_bands(spark, source_dir), opportunity_stage_shares(spark, source_dir)
     )
+
+
+# --------------------------------------------------------------- sketches
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_monthly(Sources(spark, source_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(Sources(spark, source_dir).orders)
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return sketches.heavy_hitter_products(s.items, s.orders)
+
+
+def otif_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return marts.otif_by_carrier(model.fact_shipments(s.silver("shipments")), s.silver("order_returns"))
