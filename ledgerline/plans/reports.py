@@ -259,3 +259,4 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def otif_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return marts.otif_by_carrier(model.fact_shipments(s.silver("shipments")), s.silver("order_returns"))
+
