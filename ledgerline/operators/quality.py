@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType, LongType
 
 from ledgerline.functions.money import cents, cents_to_amount
+from ledgerline.session import stack_concurrently
 
 CRITICAL, HIGH, MEDIUM = "CRITICAL", "HIGH", "MEDIUM"
 
@@ -109,10 +109,11 @@ def quality_report(silver: Mapping[str, DataFrame]) -> DataFrame:
     ]
     if "shipments" in silver:
         fks.append((5, "shipments.order_id exists in orders", silver["shipments"], "order_id", orders, "order_id", MEDIUM))
-    out = header
-    for pos, name, child, ck, parent, pk, sev in fks:
-        out = out.unionByName(check_foreign_key(child, ck, parent, pk, name, sev).withColumn("_pos", F.lit(pos)))
-    return out.orderBy("_pos").drop("_pos")
+    parts = [header] + [
+        check_foreign_key(child, ck, parent, pk, name, sev).withColumn("_pos", F.lit(pos))
+        for pos, name, child, ck, parent, pk, sev in fks
+    ]
+    return stack_concurrently(parts).orderBy("_pos").drop("_pos")
 
 
 def failed_critical(report: DataFrame) -> DataFrame:
@@ -167,17 +168,18 @@ RELATIONS: tuple[Relation, ...] = (
 
 def orphan_rows(tables: Mapping[str, DataFrame], relations: Iterable[Relation] = RELATIONS) -> DataFrame:
     """One row per relation: child rows whose value has no parent row."""
-    out = None
+    parts = []
     for i, rel in enumerate(relations):
         n = orphan_count(tables[rel.child], rel.child_column, tables[rel.parent], rel.parent_column)
-        row = n.select(F.lit(rel.name).alias("relation"), F.col("orphans").alias("orphan_rows"), F.lit(i).alias("_pos"))
-        out = row if out is None else out.unionByName(row)
-    return out.orderBy("_pos").drop("_pos")
+        parts.append(
+            n.select(F.lit(rel.name).alias("relation"), F.col("orphans").alias("orphan_rows"), F.lit(i).alias("_pos"))
+        )
+    return stack_concurrently(parts).orderBy("_pos").drop("_pos")
 
 
 def key_duplicate_counts(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table: rows, distinct keys (NULL counts as a value) and surplus rows."""
-    out = None
+    parts = []
     for i, (name, df) in enumerate(tables.items()):
         key = list(keys[name])
         per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
@@ -193,62 +195,51 @@ def key_duplicate_counts(tables: Mapping[str, DataFrame], keys: Mapping[str, Seq
             (F.col("row_count") - F.col("distinct_keys")).alias("dupes"),
             F.lit(i).alias("_pos"),
         )
-        out = row if out is None else out.unionByName(row)
-    return out.orderBy("_pos").drop("_pos")
+        parts.append(row)
+    return stack_concurrently(parts).orderBy("_pos").drop("_pos")
 
 
 # ------------------------------------------------------------ profiles
 
 
-def _column_frame(spark: SparkSession, dataset: str, df: DataFrame) -> DataFrame:
-    schema = StructType(
-        [StructField("dataset", StringType()), StructField("column", StringType()),
-         StructField("dtype", StringType()), StructField("_pos", LongType())]
-    )
-    rows = [(dataset, f.name, f.dataType.simpleString(), i) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, schema)
-
-
 def profile_table(df: DataFrame, dataset: str) -> DataFrame:
     """Per column: type, rows, nulls, null % (2 places, half-even), exact distincts.
 
-    Values are unpivoted to text and counted per (column, value) with a
-    partial aggregation before the shuffle; NULL counts as one distinct
-    value. An empty table still yields one row per column, with zeros.
+    One aggregate over the table: a null count and an exact distinct count
+    per column (Spark expands each row once per distinct column and
+    aggregates partially before the shuffle). NULL counts as one distinct
+    value. A global aggregate always yields one row, so an empty table still
+    gives one row per column, with zeros.
     """
-    spark = df.sparkSession
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns]
-    long = df.select(F.inline(F.array(*entries)))
-    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
-    per_column = per_value.groupBy("column").agg(
-        F.sum("_n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_count"),
-        F.count(F.lit(1)).alias("distinct_count"),
-    )
-    cols = _column_frame(spark, dataset, df)
-    joined = cols.join(per_column, "column", "left")
-    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
-    nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("long")
-    pct = F.when(rows > 0, F.bround(nulls.cast("double") * F.lit(100.0) / rows.cast("double"), 2)).otherwise(F.lit(0.0))
-    return joined.select(
-        "dataset",
-        "column",
-        "dtype",
-        rows.alias("row_count"),
-        nulls.alias("null_count"),
-        pct.alias("null_pct"),
-        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
-        "_pos",
-    )
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(df.columns):
+        col = F.col(f"`{c}`")
+        aggs += [F.count_if(col.isNull()).alias(f"_n{i}"), F.count_distinct(col).alias(f"_d{i}")]
+    totals = df.agg(*aggs)
+    rows = F.col("_rows")
+    entries = []
+    for i, field in enumerate(df.schema.fields):
+        nulls, distinct = F.col(f"_n{i}"), F.col(f"_d{i}")
+        pct = F.when(rows > 0, F.bround(nulls.cast("double") * F.lit(100.0) / rows.cast("double"), 2))
+        entries.append(
+            F.struct(
+                F.lit(dataset).alias("dataset"),
+                F.lit(field.name).alias("column"),
+                F.lit(field.dataType.simpleString()).alias("dtype"),
+                rows.cast("long").alias("row_count"),
+                nulls.cast("long").alias("null_count"),
+                F.coalesce(pct, F.lit(0.0)).alias("null_pct"),
+                (distinct + F.when(nulls > 0, 1).otherwise(0)).cast("long").alias("distinct_count"),
+                F.lit(i).alias("_pos"),
+            )
+        )
+    return totals.select(F.inline(F.array(*entries)))
 
 
 def profile_tables(tables: Mapping[str, DataFrame], with_row_count: bool = True) -> DataFrame:
     """:func:`profile_table` for every table, stacked in table then column order."""
-    out = None
-    for i, (name, df) in enumerate(tables.items()):
-        p = profile_table(df, name).withColumn("_table", F.lit(i))
-        out = p if out is None else out.unionByName(p)
-    out = out.orderBy("_table", "_pos").drop("_table", "_pos")
+    parts = [profile_table(df, name).withColumn("_table", F.lit(i)) for i, (name, df) in enumerate(tables.items())]
+    out = stack_concurrently(parts).orderBy("_table", "_pos").drop("_table", "_pos")
     return out if with_row_count else out.drop("row_count")
 
 
@@ -287,7 +278,7 @@ AUDIT_SCHEMA = (
 
 def ingest_audit(spark: SparkSession, manifest: Sequence[tuple[str, DataFrame | None]]) -> DataFrame:
     """Per manifest entry: LOADED with counts, or MISSING with NULL counts."""
-    out = None
+    parts = []
     for i, (file_name, df) in enumerate(manifest):
         if df is None:
             row = spark.createDataFrame(
@@ -303,8 +294,8 @@ def ingest_audit(spark: SparkSession, manifest: Sequence[tuple[str, DataFrame |
                 F.lit("Loaded successfully").alias("notes"),
                 F.lit(i).cast("long").alias("_pos"),
             )
-        out = row if out is None else out.unionByName(row)
-    return out.orderBy("_pos").drop("_pos")
+        parts.append(row)
+    return stack_concurrently(parts).orderBy("_pos").drop("_pos")
 
 
 def order_totals_reconcile(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.tables import ORDER_COLUMNS
 
 BUCKET = "_bucket"
@@ -49,7 +49,6 @@ def merge_latest(
 
     Rows with a NULL key are not kept. Returns ``target``.
     """
-    checkpoint_dir(spark)
     known = F.col(key[0]).isNotNull()
     for k in key[1:]:
         known = known & F.col(k).isNotNull()
@@ -64,7 +63,7 @@ def merge_latest(
         merged = latest_per_key(current.unionByName(incoming), key, version)
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = reliable_checkpoint(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

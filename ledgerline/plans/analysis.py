@@ -16,17 +16,20 @@ from ledgerline.operators.insights import executive_insights as build_insights
 from ledgerline.plans import reports
 from ledgerline.plans.layers import layer_root
 from ledgerline.plans.quality import MART_COLUMNS
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import reliable_checkpoint, run_concurrently
 from ledgerline.sources.catalog import write_report_bundle
 from ledgerline.sources.files import write_csv
 
 
 def analysis_bundle(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Write the eight-sheet bundle and the insights under ``root``; rows per sheet."""
-    checkpoint_dir(spark)
-    revenue = reports.monthly_revenue(spark, source_dir).checkpoint()
-    margin = reports.monthly_margin(spark, source_dir).checkpoint()
-    stages = reports.opportunity_stages(spark, source_dir).checkpoint()
+    revenue, margin, stages = run_concurrently(
+        [
+            lambda: reliable_checkpoint(reports.monthly_revenue(spark, source_dir)),
+            lambda: reliable_checkpoint(reports.monthly_margin(spark, source_dir)),
+            lambda: reliable_checkpoint(reports.opportunity_stages(spark, source_dir)),
+        ]
+    )
     named = {"monthly_revenue": revenue, "monthly_margin": margin, "pipeline_stage": stages}
 
     enriched_revenue = trends.revenue_trends(revenue)
@@ -42,7 +45,7 @@ def analysis_bundle(spark: SparkSession, source_dir: str, root: str) -> DataFram
         "margin_alerts": summaries.margin_alerts(bands),
         "pipeline_alerts": summaries.stage_concentration_alerts(shares),
     }
-    counts = write_report_bundle(sheets, os.path.join(root, "bundle")).checkpoint()
+    counts = reliable_checkpoint(write_report_bundle(sheets, os.path.join(root, "bundle")))
     write_csv(build_insights(revenue, bands, shares), os.path.join(root, "executive_insights"), single_file=True)
     return counts
 
@@ -53,7 +56,6 @@ def kpi_analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven findings, also written as a headered CSV insight table."""
-    checkpoint_dir(spark)
-    insights = reports.executive_insights(spark, source_dir).checkpoint()
+    insights = reliable_checkpoint(reports.executive_insights(spark, source_dir))
     write_csv(insights, os.path.join(layer_root(spark, source_dir), "analysis", "executive_insights"), single_file=True)
     return insights

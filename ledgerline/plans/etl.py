@@ -17,7 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ledgerline.operators import cleaning, model, quality
 from ledgerline.plans.layers import layer_root
-from ledgerline.sources.files import write_csv, write_parquet, write_parquet_tables
+from ledgerline.sources.files import write_csv, write_parquet_tables
 from ledgerline.sources.landing import LANDED_FILE, LANDED_ROW, land_bronze
 from ledgerline.sources.tables import SOURCE_SPECS, SOURCE_TABLES, source_exists
 
@@ -78,8 +78,7 @@ def run_medallion_etl(spark: SparkSession, source_dir: str, out_root: str) -> Da
         except quality.QualityGateError as failed:
             raise GateFailed(str(failed), report) from None
         write_parquet_tables(silver, os.path.join(out_root, "silver"))
-        for name, df in gold_tables(spark, silver).items():
-            write_parquet(df, os.path.join(out_root, "gold", name))
+        write_parquet_tables(gold_tables(spark, silver), os.path.join(out_root, "gold"))
         return report
     finally:
         for df in silver.values():

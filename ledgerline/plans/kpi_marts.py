@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, marts, model
 from ledgerline.plans.layers import layer_root
 from ledgerline.plans.quality import INGEST_MANIFEST, ingest_report
-from ledgerline.sources.catalog import ensure_namespaces, publish_marts, save_table
+from ledgerline.session import run_concurrently
+from ledgerline.sources.catalog import ensure_namespaces, publish_marts, save_tables
 from ledgerline.sources.files import append_audit_log, write_csv
 from ledgerline.sources.landing import land_bronze
 from ledgerline.sources.tables import read_source, source_exists
@@ -42,18 +43,16 @@ def build_kpi_marts(spark: SparkSession, source_dir: str, root: str, run_ts: str
     append_audit_log(ingest_report(spark, source_dir), os.path.join(root, "logs", "validation_report"), run_ts)
 
     ensure_namespaces(spark, ["warehouse"], root)
-    clean = {}
-    for t in LIGHT_TABLES:
-        if source_exists(source_dir, t):
-            save_table(spark, cleaning.light_clean(read_source(spark, source_dir, t), t), "warehouse", t, root)
-            clean[t] = spark.table(f"warehouse.{t}")
+    light = [t for t in LIGHT_TABLES if source_exists(source_dir, t)]
+    save_tables(spark, {t: cleaning.light_clean(read_source(spark, source_dir, t), t) for t in light}, "warehouse",
+                root)
+    clean = {t: spark.table(f"warehouse.{t}") for t in light}
     facts = {
         "fact_orders": model.fact_orders(clean["shop_orders"]),
         "fact_order_items": model.fact_order_items(clean["order_lines"], clean["products"]),
         "fact_pipeline": model.fact_opportunities(clean["crm_opportunities"]),
     }
-    for name, df in facts.items():
-        save_table(spark, df, "warehouse", name, root)
+    save_tables(spark, facts, "warehouse", root)
 
     items = model.order_item_cents(clean["order_lines"], clean["products"])
     built = {
@@ -62,10 +61,11 @@ def build_kpi_marts(spark: SparkSession, source_dir: str, root: str, run_ts: str
         "pipeline_stage": marts.opportunity_stages(clean["crm_opportunities"]),
     }
     processed = os.path.join(root, "processed")
+    names = list(built)
+    run_concurrently([lambda n=n: write_csv(built[n], os.path.join(processed, n), single_file=True) for n in names])
     out = None
-    for i, (name, df) in enumerate(built.items()):
+    for i, name in enumerate(names):
         path = os.path.join(processed, name)
-        write_csv(df, path, single_file=True)
         n = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("row_count"))
         row = n.select(F.lit(name).alias("mart"), "row_count", F.lit(i).alias("_pos"))
         out = row if out is None else out.unionByName(row)

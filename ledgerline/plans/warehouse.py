@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import cents
 from ledgerline.operators import cleaning, marts, model
 from ledgerline.plans.layers import layer_root
-from ledgerline.sources.catalog import ensure_namespaces, export_views, register_views, save_table, table_counts
+from ledgerline.sources.catalog import (
+    ensure_namespaces,
+    export_views,
+    register_views,
+    save_table,
+    save_tables,
+    table_counts,
+)
 from ledgerline.sources.tables import SOURCE_TABLES, drop_order, read_source, source_exists
 
 NAMESPACES = ("raw", "stg", "analytics")
@@ -72,12 +79,10 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFram
     """Build every namespace under ``root``; returns fact row counts."""
     ensure_namespaces(spark, NAMESPACES, root)
     present = [t for t in SOURCE_TABLES if source_exists(source_dir, t)]
-    for t in present:
-        save_table(spark, drop_order(read_source(spark, source_dir, t, ordered=False)), "raw", t, root)
-    stg = {}
-    for t in present:
-        save_table(spark, cleaning.stage_table(spark.table(f"raw.{t}"), t), "stg", f"stg_{t}", root)
-        stg[t] = spark.table(f"stg.stg_{t}")
+    save_tables(spark, {t: drop_order(read_source(spark, source_dir, t, ordered=False)) for t in present}, "raw", root)
+    # Staging runs once, after every raw table is loaded.
+    save_tables(spark, {f"stg_{t}": cleaning.stage_table(spark.table(f"raw.{t}"), t) for t in present}, "stg", root)
+    stg = {t: spark.table(f"stg.stg_{t}") for t in present}
 
     save_table(spark, model.calendar(spark), "analytics", "dim_date", root)
     dims = {
@@ -95,8 +100,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFram
         "fact_shipments": model.fact_shipments(stg["shipments"]),
         "fact_pipeline": model.fact_opportunities(stg["crm_opportunities"]),
     }
-    for name, df in {**dims, **facts}.items():
-        save_table(spark, df, "analytics", name, root)
+    save_tables(spark, {**dims, **facts}, "analytics", root)
     executive_views(spark)
     return table_counts({name: spark.table(f"analytics.{name}") for name in facts})
 

@@ -13,11 +13,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 WORKSPACE_CONF = "spark.ledgerline.workspace"
 
+T = TypeVar("T")
+
 #: Settings that suit these jobs at any scale: adaptive execution coalesces
 #: small shuffle partitions, converts joins to broadcast only when a side's
 #: measured size is small, and splits skewed join partitions.
@@ -61,3 +67,54 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark
+
+
+def run_concurrently(actions: Sequence[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent Spark actions (such as per-table writes) as concurrent jobs.
+
+    Each action is submitted from its own thread, so small tables share the
+    cluster instead of queueing behind each other. Results come back in the
+    order of ``actions``; the first failure is raised.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    The data is persisted first, so writing the checkpoint files reads the
+    cached blocks instead of running the plan a second time.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def stack_concurrently(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of small, independent results, each computed as its own concurrent job.
+
+    Used for reports made of one aggregate per table (profiles, key counts,
+    orphan counts): every part is computed and kept (memory, spilling to
+    disk) by a concurrent job, then the parts are stacked in order. A lost
+    part is recomputed from its own short plan. The parts must be small:
+    one or a few rows per table.
+    """
+    if not frames:
+        raise ValueError("nothing to stack")
+
+    def keep(f: DataFrame) -> DataFrame:
+        kept = f.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
+
+    parts = run_concurrently([lambda f=f: keep(f) for f in frames])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import run_concurrently
 from ledgerline.sources.tables import SOURCE_FILE, SOURCE_POS
 
 
@@ -21,8 +22,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_parquet_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table of a set under ``out_dir/<name>``."""
-    return {name: write_parquet(df, os.path.join(out_dir, name)) for name, df in tables.items()}
+    """Write each table of a set under ``out_dir/<name>``, as concurrent jobs."""
+    names = list(tables)
+    paths = run_concurrently(
+        [lambda n=n: write_parquet(tables[n], os.path.join(out_dir, n)) for n in names]
+    )
+    return dict(zip(names, paths))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import run_concurrently
 from ledgerline.sources.files import write_parquet
 from ledgerline.sources.tables import SOURCE_FILE, SOURCE_POS, read_source, source_exists
 
@@ -34,16 +35,17 @@ def as_text(df: DataFrame) -> DataFrame:
 def land_bronze(spark: SparkSession, source_dir: str, tables: Iterable[str], bronze_dir: str) -> DataFrame:
     """Land each present table under ``bronze_dir/<table>``; returns rows landed.
 
-    The counts are read back from the landed copies (Parquet footers), so
-    they report what was actually written.
+    Tables are landed as concurrent jobs. The counts are read back from the
+    landed copies (Parquet footers), so they report what was actually written.
     """
+    present = [name for name in tables if source_exists(source_dir, name)]
+    paths = {name: os.path.join(bronze_dir, name) for name in present}
+    run_concurrently(
+        [lambda n=name: write_parquet(as_text(read_source(spark, source_dir, n)), paths[n]) for name in present]
+    )
     out = None
-    for i, name in enumerate(tables):
-        if not source_exists(source_dir, name):
-            continue
-        path = os.path.join(bronze_dir, name)
-        write_parquet(as_text(read_source(spark, source_dir, name)), path)
-        landed = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_landed"))
+    for i, name in enumerate(present):
+        landed = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows_landed"))
         row = landed.select(F.lit(name).alias("table_name"), "rows_landed", F.lit(i).alias("_pos"))
         out = row if out is None else out.unionByName(row)
     if out is None:
