@@ -13,7 +13,8 @@ from ledgerline.sources.tables import SOURCE_SPECS, read_source
 
 def _current(spark: SparkSession, source_dir: str, table: str, target_name: str) -> DataFrame:
     target = os.path.join(layer_root(spark, source_dir), "current", target_name)
-    batch = read_source(spark, source_dir, table)
+    # Real file paths, so that rows of different batches compare in input order.
+    batch = read_source(spark, source_dir, table, compact=False)
     merge_latest(spark, target, batch, SOURCE_SPECS[table].key)
     return read_current(spark, target, [c for c in batch.columns if not c.startswith("_src_")])
 

@@ -41,7 +41,7 @@ def land_bronze(spark: SparkSession, source_dir: str, tables: Iterable[str], bro
     present = [name for name in tables if source_exists(source_dir, name)]
     paths = {name: os.path.join(bronze_dir, name) for name in present}
     run_concurrently(
-        [lambda n=name: write_parquet(as_text(read_source(spark, source_dir, n)), paths[n]) for name in present]
+        [lambda n=name: write_parquet(as_text(read_source(spark, source_dir, n, compact=False)), paths[n]) for name in present]
     )
     out = None
     for i, name in enumerate(present):

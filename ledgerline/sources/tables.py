@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Columns that carry input order; kept out of every published table.
@@ -144,20 +144,40 @@ def _exists(path: str) -> bool:
     return os.path.exists(path.removeprefix("file:"))
 
 
-def with_input_order(df: DataFrame) -> DataFrame:
-    """Attach the file path and row position of every row of a file scan."""
-    return df.withColumns(
-        {
-            SOURCE_FILE: F.col("_metadata.file_path"),
-            SOURCE_POS: F.col("_metadata.row_index"),
-        }
+def with_input_order(df: DataFrame, compact: bool = True) -> DataFrame:
+    """Attach the input order of every row of a file scan.
+
+    ``_src_pos`` is the row position inside its file. ``_src_file`` is the
+    file path, or with ``compact`` the file's rank among the scanned paths
+    (an int): the same order, but four bytes instead of a path string on
+    every row that a deduplication shuffle moves. A single-file scan gets a
+    constant rank with no extra work; otherwise the ranks come from a
+    metadata-only scan of the distinct paths, broadcast back to the rows.
+    That side has one row per input file, so its size is bounded by the file
+    listing the driver already holds.
+    """
+    path = F.col("_metadata.file_path")
+    pos = F.col("_metadata.row_index")
+    if not compact:
+        return df.withColumns({SOURCE_FILE: path, SOURCE_POS: pos})
+    if len(df.inputFiles()) <= 1:
+        return df.withColumns({SOURCE_FILE: F.lit(0), SOURCE_POS: pos})
+    tagged = df.withColumns({"_src_path": path, SOURCE_POS: pos})
+    ranks = (
+        df.select(path.alias("_rank_path"))
+        .distinct()
+        .withColumn(SOURCE_FILE, (F.row_number().over(Window.orderBy("_rank_path")) - 1).cast("int"))
     )
+    joined = tagged.join(F.broadcast(ranks), F.col("_src_path") == F.col("_rank_path"))
+    return joined.drop("_src_path", "_rank_path")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, ordered: bool = True) -> DataFrame:
+def read_source(
+    spark: SparkSession, source_dir: str, name: str, ordered: bool = True, compact: bool = True
+) -> DataFrame:
     """Read one Parquet source table, with its input order columns by default."""
     df = spark.read.parquet(table_path(source_dir, name))
-    return with_input_order(df) if ordered else df
+    return with_input_order(df, compact) if ordered else df
 
 
 def source_exists(source_dir: str, name: str) -> bool:

@@ -58,3 +58,29 @@ def test_empty_input_keeps_schema(spark):
     empty = ordered(spark, LINES, [])
     out = cleaning.silver_table(empty, "order_lines")
     assert out.count() == 0 and out.columns == SOURCE_SPECS["order_lines"].column_names
+
+
+def test_first_row_across_files_follows_path_then_position(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ledgerline.sources.tables import read_source
+
+    folder = tmp_path / "customers"
+    os.makedirs(folder)
+    cols = ["customer_id", "email", "first_name", "last_name", "geo_id", "segment", "created_at", "updated_at",
+            "is_deleted"]
+
+    def rows(pairs):
+        ts = dt.datetime(2024, 1, 1)
+        data = [(c, e, "F", "L", "G", "S", ts, ts, 0) for c, e in pairs]
+        return pa.table({name: [r[i] for r in data] for i, name in enumerate(cols)})
+
+    # part-b holds "x" at row 0; part-a holds it at row 2 and is first by path.
+    pq.write_table(rows([("y", "b0"), ("x", "b1")]), folder / "part-b.parquet")
+    pq.write_table(rows([("z", "a0"), ("w", "a1"), ("x", "a2")]), folder / "part-a.parquet")
+    for compact in (True, False):
+        silver = cleaning.silver_table(read_source(spark, str(tmp_path), "customers", compact=compact), "customers")
+        assert {r.customer_id: r.email for r in silver.collect()}["x"] == "a2"
