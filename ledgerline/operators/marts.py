@@ -368,3 +368,71 @@ def otif_by_carrier(shipments_fact: DataFrame, returns: DataFrame) -> DataFrame:
     return agg.withColumn("otif_rate", safe_ratio("otif_orders", "orders")).orderBy(
         F.desc("orders"), F.asc_nulls_last("carrier")
     )
+
+
+def payment_collection_monthly(payments: DataFrame) -> DataFrame:
+    """Per payment month: payments, amounts by status, failure share and retries.
+
+    Retries are payments whose id ends in ``-R1`` (a second attempt after a
+    failure). Payments without a valid date are left out.
+    """
+    status = F.col("status")
+    amount = cents("amount")
+    dated = payments.filter(F.col("payment_date").isNotNull())
+    agg = dated.groupBy(month_start("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.when(status == F.lit("Succeeded"), amount)).alias("_ok"),
+        F.sum(F.when(status == F.lit("Failed"), amount)).alias("_failed"),
+        F.sum(F.when(status == F.lit("Pending"), amount)).alias("_pending"),
+        F.count_if(status == F.lit("Failed")).alias("failed_payments"),
+        F.count_if(F.col("payment_id").endswith("-R1")).alias("retries"),
+    )
+    return agg.select(
+        "month",
+        "payments",
+        cents_to_amount(F.coalesce("_ok", F.lit(0))).alias("succeeded_amount"),
+        cents_to_amount(F.coalesce("_failed", F.lit(0))).alias("failed_amount"),
+        cents_to_amount(F.coalesce("_pending", F.lit(0))).alias("pending_amount"),
+        "failed_payments",
+        safe_ratio("failed_payments", "payments").alias("failed_share"),
+        "retries",
+    ).orderBy("month")
+
+
+def returns_by_reason(returns: DataFrame) -> DataFrame:
+    """Per return reason as stored: returns, share, refunded returns and amount, denials."""
+    status = F.col("status")
+    per_reason = returns.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.count_if(status == F.lit("Refunded")).alias("refunded_returns"),
+        F.sum(F.when(status == F.lit("Refunded"), cents("refund_amount"))).alias("_refunded"),
+        F.count_if(status == F.lit("Denied")).alias("denied_returns"),
+    )
+    # One row per reason: the whole-mart window covers a handful of rows.
+    total = F.sum("returns").over(Window.partitionBy())
+    return per_reason.select(
+        "reason",
+        "returns",
+        safe_ratio("returns", total).alias("return_share"),
+        "refunded_returns",
+        cents_to_amount(F.coalesce("_refunded", F.lit(0))).alias("refunded_amount"),
+        "denied_returns",
+    ).orderBy(F.desc("returns"), F.asc_nulls_last("reason"))
+
+
+def carrier_transit_days(shipments: DataFrame) -> DataFrame:
+    """Per carrier: delivered shipments and days from shipping to delivery.
+
+    Only shipments with both dates count; a delivery dated before shipping
+    counts with its negative days, as recorded. ``late_shipments`` were
+    delivered after the estimate.
+    """
+    delivered = shipments.filter(F.col("ship_date").isNotNull() & F.col("delivered_date").isNotNull())
+    days = F.datediff("delivered_date", "ship_date")
+    return delivered.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("delivered_shipments"),
+        F.avg(days).alias("avg_transit_days"),
+        F.min(days).alias("min_transit_days"),
+        F.max(days).alias("max_transit_days"),
+        F.count_if(F.col("delivered_date") > F.col("estimated_delivery")).alias("late_shipments"),
+    ).orderBy(F.desc("delivered_shipments"), F.asc_nulls_last("carrier"))

@@ -260,3 +260,15 @@ def otif_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return marts.otif_by_carrier(model.fact_shipments(s.silver("shipments")), s.silver("order_returns"))
 
+
+
+def payment_collection_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.payment_collection_monthly(Sources(spark, source_dir).silver("payments"))
+
+
+def returns_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.returns_by_reason(Sources(spark, source_dir).silver("order_returns"))
+
+
+def carrier_transit_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.carrier_transit_days(Sources(spark, source_dir).silver("shipments"))
