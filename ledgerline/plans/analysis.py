@@ -18,7 +18,7 @@ from ledgerline.plans.layers import layer_root
 from ledgerline.plans.quality import MART_COLUMNS
 from ledgerline.session import reliable_checkpoint, run_concurrently
 from ledgerline.sources.catalog import write_report_bundle
-from ledgerline.sources.files import write_csv
+from ledgerline.sources.files import read_csv_typed, write_csv
 
 
 def analysis_bundle(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
@@ -45,7 +45,7 @@ def analysis_bundle(spark: SparkSession, source_dir: str, root: str) -> DataFram
         "margin_alerts": summaries.margin_alerts(bands),
         "pipeline_alerts": summaries.stage_concentration_alerts(shares),
     }
-    counts = reliable_checkpoint(write_report_bundle(sheets, os.path.join(root, "bundle")))
+    counts = write_report_bundle(sheets, os.path.join(root, "bundle"))
     write_csv(build_insights(revenue, bands, shares), os.path.join(root, "executive_insights"), single_file=True)
     return counts
 
@@ -54,8 +54,11 @@ def kpi_analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis_bundle(spark, source_dir, os.path.join(layer_root(spark, source_dir), "analysis"))
 
 
+INSIGHT_SCHEMA = "position bigint, topic string, figures string, insight string"
+
+
 def executive_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The seven findings, also written as a headered CSV insight table."""
-    insights = reliable_checkpoint(reports.executive_insights(spark, source_dir))
-    write_csv(insights, os.path.join(layer_root(spark, source_dir), "analysis", "executive_insights"), single_file=True)
-    return insights
+    """The seven findings, written as a headered CSV insight table and read back."""
+    path = os.path.join(layer_root(spark, source_dir), "analysis", "executive_insights")
+    write_csv(reports.executive_insights(spark, source_dir), path, single_file=True)
+    return read_csv_typed(spark, path, INSIGHT_SCHEMA).orderBy("position")

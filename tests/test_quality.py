@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerline.operators import cleaning, quality
-from tests.helpers import LINES, ORDERS, PRODUCTS, order, ordered, product
+from tests.helpers import LINES, ORDERS, PRODUCTS, order, ordered
 
 
 def test_unique_counts_surplus_rows_with_null_keys(spark):
