@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import reliable_checkpoint
-from ledgerline.sources.tables import ORDER_COLUMNS
+from ledgerline.sources.tables import ORDER_COLUMNS, path_exists
 
 BUCKET = "_bucket"
 
@@ -53,7 +53,7 @@ def merge_latest(
     for k in key[1:]:
         known = known & F.col(k).isNotNull()
     incoming = latest_per_key(batch.filter(known), key, version).withColumn(BUCKET, _bucket(key, buckets))
-    exists = os.path.isdir(target.removeprefix("file:"))
+    exists = path_exists(spark, target)
     if exists:
         current = spark.read.parquet(target)
         touched = incoming.select(BUCKET).distinct()

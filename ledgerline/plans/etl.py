@@ -64,7 +64,7 @@ def run_medallion_etl(spark: SparkSession, source_dir: str, out_root: str) -> Da
     Every layer under ``out_root`` is replaced on a rerun.
     """
     bronze_dir = os.path.join(out_root, "bronze")
-    present = [t for t in SOURCE_TABLES if source_exists(source_dir, t)]
+    present = [t for t in SOURCE_TABLES if source_exists(spark, source_dir, t)]
     land_bronze(spark, source_dir, present, bronze_dir).collect()
 
     silver = {t: silver_from_bronze(spark, bronze_dir, t).persist(StorageLevel.MEMORY_AND_DISK) for t in present}

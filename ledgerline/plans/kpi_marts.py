@@ -38,12 +38,12 @@ MART_SCHEMAS = {
 def build_kpi_marts(spark: SparkSession, source_dir: str, root: str, run_ts: str | None = None) -> DataFrame:
     """Run the KPI build into ``root``; returns rows written per mart."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    present = [t for _, t in INGEST_MANIFEST if t and source_exists(source_dir, t)]
+    present = [t for _, t in INGEST_MANIFEST if t and source_exists(spark, source_dir, t)]
     land_bronze(spark, source_dir, present, os.path.join(root, "raw")).collect()
     append_audit_log(ingest_report(spark, source_dir), os.path.join(root, "logs", "validation_report"), run_ts)
 
     ensure_namespaces(spark, ["warehouse"], root)
-    light = [t for t in LIGHT_TABLES if source_exists(source_dir, t)]
+    light = [t for t in LIGHT_TABLES if source_exists(spark, source_dir, t)]
     save_tables(spark, {t: cleaning.light_clean(read_source(spark, source_dir, t), t) for t in light}, "warehouse",
                 root)
     clean = {t: spark.table(f"warehouse.{t}") for t in light}

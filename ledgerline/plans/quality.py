@@ -100,7 +100,7 @@ def order_totals_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     manifest = [
-        (file_name, drop_order(s.raw(t, ordered=False)) if t and source_exists(source_dir, t) else None)
+        (file_name, drop_order(s.raw(t, ordered=False)) if t and source_exists(spark, source_dir, t) else None)
         for file_name, t in INGEST_MANIFEST
     ]
     return quality.ingest_audit(spark, manifest)
@@ -110,7 +110,7 @@ def ingest_audit(spark: SparkSession, source_dir: str, run_ts: str | None = None
     """Audit the manifest, land present sources and append the report to the log."""
     root = layer_root(spark, source_dir)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    present = [t for _, t in INGEST_MANIFEST if t and source_exists(source_dir, t)]
+    present = [t for _, t in INGEST_MANIFEST if t and source_exists(spark, source_dir, t)]
     land_bronze(spark, source_dir, present, os.path.join(root, "landed")).collect()
     report = ingest_report(spark, source_dir)
     append_audit_log(report, os.path.join(root, "logs", "validation_report"), run_ts)

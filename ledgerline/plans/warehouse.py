@@ -78,7 +78,7 @@ def executive_views(spark: SparkSession) -> dict[str, DataFrame]:
 def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Build every namespace under ``root``; returns fact row counts."""
     ensure_namespaces(spark, NAMESPACES, root)
-    present = [t for t in SOURCE_TABLES if source_exists(source_dir, t)]
+    present = [t for t in SOURCE_TABLES if source_exists(spark, source_dir, t)]
     save_tables(spark, {t: drop_order(read_source(spark, source_dir, t, ordered=False)) for t in present}, "raw", root)
     # Staging runs once, after every raw table is loaded.
     save_tables(spark, {f"stg_{t}": cleaning.stage_table(spark.table(f"raw.{t}"), t) for t in present}, "stg", root)

@@ -100,20 +100,14 @@ def stack_concurrently(frames: Sequence[DataFrame]) -> DataFrame:
     """Union of small, independent results, each computed as its own concurrent job.
 
     Used for reports made of one aggregate per table (profiles, key counts,
-    orphan counts): every part is computed and kept (memory, spilling to
-    disk) by a concurrent job, then the parts are stacked in order. A lost
-    part is recomputed from its own short plan. The parts must be small:
-    one or a few rows per table.
+    orphan counts): every part is checkpointed into the shared checkpoint
+    folder by a concurrent job (computed once, nothing left cached), then the
+    parts are stacked in order. The parts must be small: one or a few rows
+    per table.
     """
     if not frames:
         raise ValueError("nothing to stack")
-
-    def keep(f: DataFrame) -> DataFrame:
-        kept = f.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
-
-    parts = run_concurrently([lambda f=f: keep(f) for f in frames])
+    parts = run_concurrently([lambda f=f: reliable_checkpoint(f) for f in frames])
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

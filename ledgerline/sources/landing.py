@@ -38,7 +38,7 @@ def land_bronze(spark: SparkSession, source_dir: str, tables: Iterable[str], bro
     Tables are landed as concurrent jobs. The counts are read back from the
     landed copies (Parquet footers), so they report what was actually written.
     """
-    present = [name for name in tables if source_exists(source_dir, name)]
+    present = [name for name in tables if source_exists(spark, source_dir, name)]
     paths = {name: os.path.join(bronze_dir, name) for name in present}
     run_concurrently(
         [lambda n=name: write_parquet(as_text(read_source(spark, source_dir, n, compact=False)), paths[n]) for name in present]

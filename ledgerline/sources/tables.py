@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,16 +133,23 @@ SOURCE_SPECS: dict[str, TableSpec] = {
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SPECS)
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of a source table: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
-    single = os.path.join(source_dir, f"{name}.parquet")
-    return single if _exists(single) else os.path.join(source_dir, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any filesystem Spark can read.
 
-
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
+    Uses Spark's own file listing (which raises for a missing path), so it
+    works the same for local folders, HDFS and object stores.
+    """
+    try:
+        spark.read.format("text").load(path)
         return True
-    return os.path.exists(path.removeprefix("file:"))
+    except AnalysisException:
+        return False
+
+
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of a source table: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
+    single = os.path.join(source_dir, f"{name}.parquet")
+    return single if path_exists(spark, single) else os.path.join(source_dir, name)
 
 
 def with_input_order(df: DataFrame, compact: bool = True) -> DataFrame:
@@ -176,12 +184,12 @@ def read_source(
     spark: SparkSession, source_dir: str, name: str, ordered: bool = True, compact: bool = True
 ) -> DataFrame:
     """Read one Parquet source table, with its input order columns by default."""
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(spark, source_dir, name))
     return with_input_order(df, compact) if ordered else df
 
 
-def source_exists(source_dir: str, name: str) -> bool:
-    return _exists(table_path(source_dir, name))
+def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
+    return path_exists(spark, table_path(spark, source_dir, name))
 
 
 def drop_order(df: DataFrame) -> DataFrame:
