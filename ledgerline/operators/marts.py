@@ -436,3 +436,31 @@ def carrier_transit_days(shipments: DataFrame) -> DataFrame:
         F.max(days).alias("max_transit_days"),
         F.count_if(F.col("delivered_date") > F.col("estimated_delivery")).alias("late_shipments"),
     ).orderBy(F.desc("delivered_shipments"), F.asc_nulls_last("carrier"))
+
+
+def order_totals(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Order header amounts from lines and per-order rates, each rounded to cents.
+
+    ``lines`` holds ``order_id, quantity, unit_price``; ``rates`` holds
+    ``order_id, discount_rate, tax_rate, shipping_fee``. A line totals
+    quantity × price; the subtotal sums line totals; the discount applies to
+    the subtotal, tax to the discounted amount, and shipping is added last.
+    Amounts are rounded half up to cents at each step, in exact decimals.
+    """
+    money = "decimal(18,2)"
+    line_total = F.round(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast("decimal(18,4)"), 2)
+    subtotals = lines.groupBy("order_id").agg(F.sum(line_total.cast(money)).alias("_sub"))
+    joined = subtotals.join(rates, "order_id")
+    sub = F.col("_sub")
+    discount = F.round(sub * F.col("discount_rate").cast("decimal(9,6)"), 2)
+    taxed_base = sub - discount
+    tax = F.round(taxed_base * F.col("tax_rate").cast("decimal(9,6)"), 2)
+    shipping = F.round(F.col("shipping_fee").cast("decimal(18,4)"), 2)
+    return joined.select(
+        "order_id",
+        sub.cast("double").alias("subtotal"),
+        discount.cast("double").alias("discount"),
+        tax.cast("double").alias("tax"),
+        shipping.cast("double").alias("shipping_fee"),
+        (taxed_base + tax + shipping).cast("double").alias("order_total"),
+    )

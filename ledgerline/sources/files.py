@@ -51,9 +51,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV read with every column as text, plus its input order.
 
-    CSV has no row position, so the order is the file path, the byte offset
-    of the split, and an id that grows within each task; together they
-    reproduce file order across any number of splits.
+    CSV has no row position, so ``_src_pos`` is the pair (byte offset of the
+    split, an id that grows within each task); with the file path it
+    reproduces file order across any number of splits.
     """
     df = (
         spark.read.option("header", True)
@@ -65,12 +65,37 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumns(
         {
             SOURCE_FILE: F.col("_metadata.file_path"),
-            "_src_block": F.col("_metadata.file_block_start"),
-            SOURCE_POS: F.monotonically_increasing_id(),
+            SOURCE_POS: F.struct(
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("row"),
+            ),
         }
     )
 
 
+def read_csv_sources(spark: SparkSession, input_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    """Read ``<input_dir>/<name>.csv`` for every name, all columns as text.
+
+    A missing file is an error naming every missing table; nothing is read
+    until all are present.
+    """
+    from ledgerline.sources.tables import path_exists
+
+    paths = {name: os.path.join(input_dir, f"{name}.csv") for name in names}
+    missing = [name for name, p in paths.items() if not path_exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"missing source files: {', '.join(missing)}")
+    return {name: read_csv_text(spark, p) for name, p in paths.items()}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, date_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Headered CSV with inferred column types; listed columns parsed as strict dates."""
+    from ledgerline.functions.dates import parse_iso_date
+
+    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
+    return df.withColumns({c: parse_iso_date(c) for c in date_columns}) if date_columns else df
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headered CSV read with a declared schema (for re-publishing reports)."""
     return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
