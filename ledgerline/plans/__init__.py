@@ -10,11 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL statement of report ``name`` (raises if there is none)."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     folder = resources.files(__package__) / "sql"
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running the report's reference SQL."""
+"""Compare a Spark result with DuckDB running the report's SQL statement."""
 
 from __future__ import annotations
 
