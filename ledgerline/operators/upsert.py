@@ -55,11 +55,11 @@ def merge_latest(
     incoming = latest_per_key(batch.filter(known), key, version).withColumn(BUCKET, _bucket(key, buckets))
     exists = path_exists(spark, target)
     if exists:
-        current = spark.read.parquet(target)
-        touched = incoming.select(BUCKET).distinct()
-        # Only the touched buckets are read (the join on the partition column
-        # prunes the others) and only they are rewritten.
-        current = current.join(touched, BUCKET, "left_semi").select(*incoming.columns)
+        # Bucket ids are bounded by ``buckets``; filtering the partition
+        # column on them reads only the touched buckets, and only those are
+        # rewritten below.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        current = spark.read.parquet(target).filter(F.col(BUCKET).isin(touched)).select(*incoming.columns)
         merged = latest_per_key(current.unionByName(incoming), key, version)
     else:
         merged = incoming
