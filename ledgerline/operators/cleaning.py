@@ -24,9 +24,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
-from ledgerline.functions.dates import as_date
+from ledgerline.functions.dates import as_date, parse_iso_date
 from ledgerline.sources.tables import ORDER_COLUMNS, SOURCE_SPECS, TableSpec, drop_order
 
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -42,9 +42,52 @@ def _parse_text(text: Column, target: str) -> Column:
         return F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,0)")).try_cast("long")
     if target == "boolean":
         return F.lower(F.trim(text)).try_cast("boolean")
+    if target == "date":
+        return parse_iso_date(text)
     return text.try_cast(target)
 
 
+def safe_cast(c: Column | str, source_type: DataType, target: str, empty_is_null: bool = False) -> Column:
+    """Any stored value → ``target`` type without ever raising.
+
+    A value already of the target type passes through untouched; text is
+    parsed (numbers by shape, integers through a decimal, dates by the strict
+    ISO rule), optionally with empty text as NULL; anything unconvertible is
+    NULL.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    if isinstance(source_type, StringType):
+        if empty_is_null:
+            col = F.nullif(col, F.lit(""))
+        return _parse_text(col, target)
+    if source_type.simpleString() == target:
+        return col
+    if target == "date":
+        return as_date(col, source_type)
+    return col.try_cast(target)
+
+
+def _coerce(df: DataFrame, columns: Iterable[str], target: str) -> DataFrame:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    present = [c for c in columns if c in types]
+    return df.withColumns({c: safe_cast(c, types[c], target) for c in present}) if present else df
+
+
+def coerce_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Listed columns → zone-less timestamps; bad values NULL; absent columns ignored."""
+    return _coerce(df, columns, "timestamp_ntz")
+
+
+def coerce_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Listed columns → dates by the strict ISO rule; bad values NULL; absent columns ignored."""
+    return _coerce(df, columns, "date")
+
+
+def coerce_numerics(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Listed columns → doubles; unparsable text and NaN become NULL; absent columns ignored."""
+    return _coerce(df, columns, "double")
+
+
 def conform(df: DataFrame, spec: TableSpec, empty_text_is_null: bool = False) -> DataFrame:
     """Select the spec's columns in order, each in its declared type.
 
@@ -59,18 +102,12 @@ def conform(df: DataFrame, spec: TableSpec, empty_text_is_null: bool = False) ->
         if name not in types:
             out.append(F.lit(None).cast(target).alias(name))
             continue
-        c = F.col(name)
         src = types[name]
-        if empty_text_is_null and isinstance(src, StringType):
-            c = F.nullif(c, F.lit(""))
         if name in spec.dates:
+            c = F.nullif(F.col(name), F.lit("")) if empty_text_is_null and isinstance(src, StringType) else F.col(name)
             expr = as_date(c, src)
-        elif src.simpleString() == target or (target == "bigint" and src.simpleString() == "bigint"):
-            expr = c
-        elif isinstance(src, StringType):
-            expr = _parse_text(c, target)
         else:
-            expr = c.try_cast(target)
+            expr = safe_cast(name, src, target, empty_is_null=empty_text_is_null)
         out.append(expr.alias(name))
     extras = [F.col(c) for c in df.columns if c not in dict(spec.columns)]
     return df.select(*out, *extras)

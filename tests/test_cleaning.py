@@ -84,3 +84,14 @@ def test_first_row_across_files_follows_path_then_position(spark, tmp_path):
     for compact in (True, False):
         silver = cleaning.silver_table(read_source(spark, str(tmp_path), "customers", compact=compact), "customers")
         assert {r.customer_id: r.email for r in silver.collect()}["x"] == "a2"
+
+
+def test_named_coercions_ignore_absent_columns(spark):
+    df = spark.createDataFrame([("2024-01-05T10:00:00", "2024-01-05", "1.5"), ("junk", "2024-02-30", "NaN")],
+                               "ts string, d string, n string")
+    out = cleaning.coerce_numerics(cleaning.coerce_dates(cleaning.coerce_timestamps(df, ["ts", "absent"]),
+                                                         ["d"]), ["n", "gone"])
+    rows = [tuple(r) for r in out.collect()]
+    assert rows == [(dt.datetime(2024, 1, 5, 10), dt.date(2024, 1, 5), 1.5), (None, None, None)]
+    typed = spark.createDataFrame([(3,)], "x long")
+    assert typed.select(cleaning.safe_cast("x", typed.schema["x"].dataType, "double")).first()[0] == 3.0
