@@ -11,6 +11,7 @@ put first.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -136,9 +137,13 @@ SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SPECS)
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any filesystem Spark can read.
 
-    Uses Spark's own file listing (which raises for a missing path), so it
-    works the same for local folders, HDFS and object stores.
+    Local paths (no scheme, or ``file:``) are answered by the local
+    filesystem; any other scheme goes through Spark's own file listing
+    (which raises for a missing path), so HDFS and object stores work too.
     """
+    local = _local_path(path)
+    if local is not None:
+        return os.path.exists(local)
     try:
         spark.read.format("text").load(path)
         return True
@@ -146,6 +151,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _local_path(path: str) -> str | None:
+    scheme = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):", path)
+    if scheme is None:
+        return path
+    if scheme.group(1).lower() == "file":
+        return re.sub(r"^file:(//)?", "", path)
+    return None
+
+
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Location of a source table: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
     single = os.path.join(source_dir, f"{name}.parquet")

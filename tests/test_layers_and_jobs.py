@@ -22,7 +22,7 @@ def test_bronze_round_trip(spark, tmp_path, data_root):
 def test_csv_keeps_leading_zeros_and_nulls(spark, tmp_path):
     df = spark.createDataFrame([("G1", "00501", None), ("G2", None, 'say "hi", ok')], "id string, zip string, t string")
     path = files.write_csv(df, str(tmp_path / "geo"), single_file=True)
-    back = files.read_csv_text(spark, path).orderBy("_src_file", "_src_block", "_src_pos")
+    back = files.read_csv_text(spark, path).orderBy("_src_file", "_src_pos")
     assert [(r.id, r.zip, r.t) for r in back.collect()] == [("G1", "00501", None), ("G2", None, 'say "hi", ok')]
 
 
