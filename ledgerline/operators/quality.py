@@ -202,6 +202,14 @@ def key_duplicate_counts(tables: Mapping[str, DataFrame], keys: Mapping[str, Seq
 # ------------------------------------------------------------ profiles
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def profile_table(df: DataFrame, dataset: str) -> DataFrame:
     """Per column: type, rows, nulls, null % (2 places, half-even), exact distincts.
 
@@ -209,31 +217,24 @@ def profile_table(df: DataFrame, dataset: str) -> DataFrame:
     per column (Spark expands each row once per distinct column and
     aggregates partially before the shuffle). NULL counts as one distinct
     value. A global aggregate always yields one row, so an empty table still
-    gives one row per column, with zeros.
+    gives one row per column, with zeros. The plan is written as two SQL
+    expression lists, so building it costs two calls however wide the table.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        aggs += [F.count_if(col.isNull()).alias(f"_n{i}"), F.count_distinct(col).alias(f"_d{i}")]
-    totals = df.agg(*aggs)
-    rows = F.col("_rows")
+    aggs = ["count(1) AS _rows"]
     entries = []
     for i, field in enumerate(df.schema.fields):
-        nulls, distinct = F.col(f"_n{i}"), F.col(f"_d{i}")
-        pct = F.when(rows > 0, F.bround(nulls.cast("double") * F.lit(100.0) / rows.cast("double"), 2))
+        c = _quoted(field.name)
+        aggs += [f"count_if({c} IS NULL) AS _n{i}", f"count(DISTINCT {c}) AS _d{i}"]
         entries.append(
-            F.struct(
-                F.lit(dataset).alias("dataset"),
-                F.lit(field.name).alias("column"),
-                F.lit(field.dataType.simpleString()).alias("dtype"),
-                rows.cast("long").alias("row_count"),
-                nulls.cast("long").alias("null_count"),
-                F.coalesce(pct, F.lit(0.0)).alias("null_pct"),
-                (distinct + F.when(nulls > 0, 1).otherwise(0)).cast("long").alias("distinct_count"),
-                F.lit(i).alias("_pos"),
-            )
+            "named_struct("
+            f"'dataset', {_text(dataset)}, 'column', {_text(field.name)}, "
+            f"'dtype', {_text(field.dataType.simpleString())}, 'row_count', CAST(_rows AS BIGINT), "
+            f"'null_count', CAST(_n{i} AS BIGINT), "
+            f"'null_pct', CASE WHEN _rows > 0 THEN bround(CAST(_n{i} AS DOUBLE) * 100.0 / CAST(_rows AS DOUBLE), 2)"
+            " ELSE 0.0 END, "
+            f"'distinct_count', CAST(_d{i} + CASE WHEN _n{i} > 0 THEN 1 ELSE 0 END AS BIGINT), '_pos', {i})"
         )
-    return totals.select(F.inline(F.array(*entries)))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def profile_tables(tables: Mapping[str, DataFrame], with_row_count: bool = True) -> DataFrame:
