@@ -59,7 +59,12 @@ def merge_latest(
         # column on them reads only the touched buckets, and only those are
         # rewritten below.
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(target).filter(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+        current = (
+            spark.read.schema(incoming.schema)
+            .parquet(target)
+            .filter(F.col(BUCKET).isin(touched))
+            .select(*incoming.columns)
+        )
         merged = latest_per_key(current.unionByName(incoming), key, version)
     else:
         merged = incoming

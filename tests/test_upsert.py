@@ -46,3 +46,14 @@ def test_batches_replay_and_brute_force(spark, tmp_path, data_root):
     got = a.toPandas().sort_values("order_id").reset_index(drop=True)
     expected = expected[cols].sort_values("order_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
+
+
+def test_empty_first_batch_then_rows(spark, tmp_path, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    key = SOURCE_SPECS["customers"].key
+    target = str(tmp_path / "customers_current")
+    rows = read_source(spark, src, "customers", compact=False)
+    merge_latest(spark, target, rows.limit(0), key, buckets=4)
+    merge_latest(spark, target, rows, key, buckets=4)
+    current = read_current(spark, target, SOURCE_SPECS["customers"].column_names)
+    assert current.count() == rows.select("customer_id").distinct().count()
