@@ -21,15 +21,20 @@ from ledgerline.sources.catalog import write_report_bundle
 from ledgerline.sources.files import read_csv_typed, write_csv
 
 
-def analysis_bundle(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Write the eight-sheet bundle and the insights under ``root``; rows per sheet."""
-    revenue, margin, stages = run_concurrently(
+def checkpointed_marts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """Monthly revenue, monthly margin and stage marts, computed as concurrent jobs and checkpointed."""
+    return run_concurrently(
         [
             lambda: reliable_checkpoint(reports.monthly_revenue(spark, source_dir)),
             lambda: reliable_checkpoint(reports.monthly_margin(spark, source_dir)),
             lambda: reliable_checkpoint(reports.opportunity_stages(spark, source_dir)),
         ]
     )
+
+
+def analysis_bundle(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Write the eight-sheet bundle and the insights under ``root``; rows per sheet."""
+    revenue, margin, stages = checkpointed_marts(spark, source_dir)
     named = {"monthly_revenue": revenue, "monthly_margin": margin, "pipeline_stage": stages}
 
     enriched_revenue = trends.revenue_trends(revenue)
@@ -60,5 +65,7 @@ INSIGHT_SCHEMA = "position bigint, topic string, figures string, insight string"
 def executive_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven findings, written as a headered CSV insight table and read back."""
     path = os.path.join(layer_root(spark, source_dir), "analysis", "executive_insights")
-    write_csv(reports.executive_insights(spark, source_dir), path, single_file=True)
+    revenue, margin, stages = checkpointed_marts(spark, source_dir)
+    insights = build_insights(revenue, trends.margin_bands(margin), trends.opportunity_stage_shares(stages))
+    write_csv(insights, path, single_file=True)
     return read_csv_typed(spark, path, INSIGHT_SCHEMA).orderBy("position")
