@@ -16,12 +16,12 @@ from ledgerline.llm.contamination import find_passages
 from ledgerline.llm.line_dedup import drop_repeated_lines
 from ledgerline.llm.parity_join import near_duplicates
 from ledgerline.llm.resampling import classify_quality
-from ledgerline.llm.tables import read_table, saved
+from ledgerline.llm.tables import read_table, same_plan, saved
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not among ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(same_plan(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.cuckoo import CuckooFilter
 from ledgerline.llm.packed import cut_by_range
-from ledgerline.llm.tables import map_batches, saved
+from ledgerline.llm.tables import map_batches, same_plan, saved
 
 #: A line counts if its key has at least this many code points.
 MIN_LENGTH = 10
@@ -228,7 +228,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, min_len
     docs = docs.drop("n_lines", "n_dropped")
     index = index or LineIndex.build(docs, min_length)
     drops = index.repeats().groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_drops"))
-    joined = docs.join(drops, docs["doc_id"] == drops["_of"], "left").drop("_of")
+    joined = docs.join(same_plan(drops), docs["doc_id"] == drops["_of"], "left").drop("_of")
     text_at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components, lowest_in_reach
 from ledgerline.llm.packed import cut_by_range, mix, shingle_sets, text_slices
-from ledgerline.llm.tables import map_batches, saved
+from ledgerline.llm.tables import map_batches, same_plan, saved
 
 #: Lane keys a task gathers before it writes them, and keys compared in one group.
-CHUNK_KEYS = 1_000_000
+CHUNK_KEYS = 500_000
 #: Shingles compared in one tile of a neighbourhood.
-TILE_SHINGLES = 1_500_000
+TILE_SHINGLES = 1_000_000
 
 _FEATURES = "doc_id long, n_shingles long, set_id long, keys binary, nodes binary, a binary, b binary"
 
@@ -201,7 +201,7 @@ def _verified(docs: DataFrame, members: DataFrame, words: int, percent: int) ->
             found = [s.tobytes() for part in text_slices(batch.column(3)) for s in shingle_sets(part, words)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], ["set_id", "component", "chunks", "shingles"])
 
-    texts = placed.join(docs.select("doc_id", "text"), "doc_id").select("set_id", "component", "chunks", "text")
+    texts = same_plan(placed).join(docs.select("doc_id", "text"), "doc_id").select("set_id", "component", "chunks", "text")
     sets = map_batches(texts, shingle, "set_id long, component long, chunks long, shingles binary")
     # Chunk c of k meets every other chunk: tiles (c, j) and (i, c); a single chunk is a tile.
     own = F.pmod(F.xxhash64("set_id"), F.col("chunks"))

@@ -54,3 +54,12 @@ def map_batches(
     """``mapInArrow`` with this library importable in the tasks."""
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+def same_plan(ids: DataFrame) -> DataFrame:
+    """Join these rows to documents by a shuffle at every size.
+
+    They grow with the corpus. A small corpus would otherwise broadcast them,
+    and its run would say nothing about the shuffle that a large one needs.
+    """
+    return ids.hint("merge")
