@@ -4,20 +4,23 @@ A document is the set of its word shingles; two link when the shared part of
 all their shingles reaches a threshold. The join loses no link:
 
 * Linked sets of up to ``a`` shingles differ in at most ``d = a * (1 - t) / t``
-  shingles. A sketch has ``d + 2`` lanes; each shingle is XOR-ed into one lane,
-  so the number of unequal lanes is at most the number of shingles in which
-  two sets differ, and linked sets agree in two lanes or more.
+  shingles. A sketch has more than ``d`` lanes; each shingle is XOR-ed into one
+  lane, so the number of unequal lanes is at most the number of shingles in
+  which two sets differ, and linked sets agree in all other lanes.
 * Sizes are cut into bands, and ``d`` follows the band. A set is sketched for
   its own band and for a smaller one that could hold a partner.
-* Sets that agree in a lane are candidates. A lane of no or one shingle says
-  little; two such lanes count together.
+* Sets that agree in a lane are candidates. Lanes of no or one shingle say
+  little, so a sketch has so many spare lanes that linked sets nearly always
+  agree in another one too; where they may not, such lanes count in pairs.
 * Chains of candidates form neighbourhoods. Each is compared exactly in one
   task, or in tiles if it is large, and yields one link per set, not all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components, lowest_in_reach
-from ledgerline.llm.packed import cut_by_range, mix, shingle_sets, text_slices
+from ledgerline.llm.packed import cut_by_range, from_planes, mix, shingle_sets, text_slices, to_planes
 from ledgerline.llm.tables import map_batches, same_plan, saved
 
 #: Lane keys a task gathers before it writes them, and keys compared in one group.
@@ -33,7 +36,10 @@ CHUNK_KEYS = 500_000
 #: Shingles compared in one tile of a neighbourhood.
 TILE_SHINGLES = 1_000_000
 
-_FEATURES = "doc_id long, n_shingles long, set_id long, keys binary, nodes binary, a binary, b binary"
+#: Weak lanes that are keys in pairs; of more, each is a key.
+MOST_PAIRED = 64
+
+_FEATURES = "doc_id long, n_shingles long, set_id long, keys binary, places binary, nodes binary, a binary, b binary"
 
 
 def _bands() -> np.ndarray:
@@ -46,6 +52,16 @@ def _bands() -> np.ndarray:
 BANDS = _bands()
 
 
+@cache
+def weak_share(percent: int) -> float:
+    """Share of the lanes of a sketch that hold no or one shingle, about."""
+    share = 0.0
+    for _ in range(20):
+        held = percent / (100 - percent) * 0.87 * (1 - share)
+        share = (1 + held) * math.exp(-held)
+    return share
+
+
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which sets of at least ``percent`` similarity share one, unless they are equal."""
     out = []
@@ -58,20 +74,32 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         largest = int(BANDS[band + 1]) - 1
         if size * percent > largest * 100:
             break
-        lanes = largest * (100 - percent) // percent + 2
-        if lanes > 2:
+        unequal = largest * (100 - percent) // percent
+        if unequal:
+            lanes = math.ceil((unequal + 2) / (1 - weak_share(percent)))
             cuts = np.searchsorted(high * np.uint64(lanes) >> np.uint64(32), np.arange(lanes + 1, dtype=np.uint64))
             held = marks[cuts[1:]] ^ marks[cuts[:-1]]
             keys = mix(held + mix(np.arange(lanes, dtype=np.uint64) + np.uint64((band + 1) << 40)))
             weak = np.diff(cuts) < 2
             out.append(keys[~weak])
-            few = keys[weak]
-            i, j = np.triu_indices(len(few), 1)
-            out.append(mix(few[i] * np.uint64(3) + few[j]))
+            out.append(_weak_keys(np.sort(keys[weak]), lanes - unequal))
         band -= 1
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def _weak_keys(weak: np.ndarray, equal: int) -> np.ndarray:
+    """Keys for partners that agree in at least ``equal`` lanes, all of them weak.
+
+    In a common order, the first two lanes they agree in are among the first
+    ``len(weak) - equal + 2`` of either one.
+    """
+    first = weak[: max(0, len(weak) - equal + 2)] if len(weak) >= equal else weak[:0]
+    if len(first) > MOST_PAIRED:
+        return first[:-1]
+    i, j = np.triu_indices(len(first), 1)
+    return mix(first[i] * np.uint64(3) + first[j])
+
+
 def set_number(shingles: np.ndarray) -> int:
     """A 64-bit number for a set; sets with the same number count as equal."""
     both = np.bitwise_xor.reduce(mix(shingles), keepdims=True) + mix(shingles.sum(keepdims=True))
@@ -87,15 +115,16 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def packed(keys: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
         every = np.concatenate(keys)
-        of = np.repeat(np.array(nodes, dtype=np.int64), [len(k) for k in keys])
+        of = np.repeat(np.arange(len(nodes), dtype=np.uint32), [len(k) for k in keys])
         ranked = np.lexsort((of, every))
         every, of = every[ranked], of[ranked]
         fresh = np.diff(every, prepend=every[:1] + np.uint64(1)) != 0
         first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] if len(every) else ranked
-        a, b = lowest_in_reach(of[first[~fresh]], of[~fresh])
+        sets = np.array(nodes, dtype=np.int64)
+        a, b = lowest_in_reach(sets[of[first[~fresh]]], sets[of[~fresh]])
         columns = {n: pa.nulls(1, pa.int64()) for n in ("doc_id", "n_shingles", "set_id")}
-        values = {"keys": every[fresh], "nodes": of[fresh], "a": a, "b": b}
-        return pa.RecordBatch.from_pydict(columns | {n: pa.array([v.tobytes()], pa.binary()) for n, v in values.items()})
+        values = {"keys": every[fresh].tobytes(), "places": to_planes(of[fresh]), "nodes": sets.tobytes(), "a": a.tobytes(), "b": b.tobytes()}
+        return pa.RecordBatch.from_pydict(columns | {n: pa.array([v], pa.binary()) for n, v in values.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, size, done = [], [], 0, set()
@@ -116,7 +145,7 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     keys, nodes, size, done = [], [], 0, set()
             blank = pa.nulls(batch.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), blank, blank, blank, blank], names
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), *[blank] * 5], names
             )
         if keys:
             yield packed(keys, nodes)
@@ -132,8 +161,9 @@ def _candidates(chunks: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, nodes in zip(batch.column(0), batch.column(1)):
-                keys, nodes = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(nodes.as_py(), np.int64)
+            for row in batch.to_pylist():
+                keys = np.frombuffer(row["keys"], np.uint64)
+                nodes = np.frombuffer(row["nodes"], np.int64)[from_planes(row["places"], np.uint32)]
                 cuts = list(cut_by_range(keys, parts))
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([p for p, _, _ in cuts], pa.int32()),
@@ -156,7 +186,7 @@ def _candidates(chunks: DataFrame) -> DataFrame:
                 ends = [pa.array(np.frombuffer(x.as_py(), np.int64)) for x in (a, b)]
                 yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
-    sent = map_batches(chunks.select("keys", "nodes"), send, "part int, keys binary, nodes binary")
+    sent = map_batches(chunks.select("keys", "places", "nodes"), send, "part int, keys binary, nodes binary")
     return sent.groupBy("part").applyInArrow(link, "a long, b long").union(
         map_batches(chunks.select("a", "b"), unpack, "a long, b long")
     )
