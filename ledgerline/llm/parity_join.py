@@ -9,9 +9,10 @@ all their shingles reaches a threshold. The join loses no link:
   which two sets differ, and linked sets agree in all other lanes.
 * Sizes are cut into bands, and ``d`` follows the band. A set is sketched for
   its own band and for a smaller one that could hold a partner.
-* Sets that agree in a lane are candidates. Lanes of no or one shingle say
-  little, so a sketch has so many spare lanes that linked sets nearly always
-  agree in another one too; where they may not, such lanes count in pairs.
+* Sets that agree in a lane are candidates. Linked sets agree in at least
+  ``lanes - d`` of them, so each set may leave out all but one of as many: those
+  that it has in common with the most sets, such as lanes that are empty or
+  hold only a passage that is found everywhere.
 * Chains of candidates form neighbourhoods. Each is compared exactly in one
   task, or in tiles if it is large, and yields one link per set, not all pairs.
 """
@@ -36,10 +37,7 @@ CHUNK_KEYS = 500_000
 #: Shingles compared in one tile of a neighbourhood.
 TILE_SHINGLES = 1_000_000
 
-#: Weak lanes that are keys in pairs; of more, each is a key.
-MOST_PAIRED = 64
-
-_FEATURES = "doc_id long, n_shingles long, set_id long, keys binary, places binary, nodes binary, a binary, b binary"
+_FEATURES = "doc_id long, n_shingles long, set_id long, keys binary, places binary, nodes binary"
 
 
 def _bands() -> np.ndarray:
@@ -53,51 +51,37 @@ BANDS = _bands()
 
 
 @cache
-def weak_share(percent: int) -> float:
-    """Share of the lanes of a sketch that hold no or one shingle, about."""
+def lanes_for(band: int, percent: int) -> tuple[int, int]:
+    """Lanes of a band's sketches, and in how many of them linked sets agree at least.
+
+    There are as many spare lanes as there are lanes with no or one shingle,
+    about, but a tenth at least. No lanes: only equal sets link.
+    """
+    unequal = (int(BANDS[band + 1]) - 1) * (100 - percent) // percent
     share = 0.0
     for _ in range(20):
         held = percent / (100 - percent) * 0.87 * (1 - share)
-        share = (1 + held) * math.exp(-held)
-    return share
+        share = max(0.1, (1 + held) * math.exp(-held))
+    lanes = math.ceil((unequal + 2) / (1 - share)) if unequal else 0
+    return lanes, lanes - unequal
 
 
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which sets of at least ``percent`` similarity share one, unless they are equal."""
-    out = []
+    """A key for each lane of a set's sketches; the last seven bits name the band."""
+    out = [np.empty(0, np.uint64)]
     size = len(shingles)
     band = int(np.searchsorted(BANDS, size, side="right")) - 1
     marks = np.zeros(size + 1, dtype=np.uint64)
     np.bitwise_xor.accumulate(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), out=marks[1:])
     high = shingles >> np.uint64(32)
-    while band >= 0:
-        largest = int(BANDS[band + 1]) - 1
-        if size * percent > largest * 100:
-            break
-        unequal = largest * (100 - percent) // percent
-        if unequal:
-            lanes = math.ceil((unequal + 2) / (1 - weak_share(percent)))
+    while band >= 0 and size * percent <= (int(BANDS[band + 1]) - 1) * 100:
+        lanes, _ = lanes_for(band, percent)
+        if lanes:
             cuts = np.searchsorted(high * np.uint64(lanes) >> np.uint64(32), np.arange(lanes + 1, dtype=np.uint64))
-            held = marks[cuts[1:]] ^ marks[cuts[:-1]]
-            keys = mix(held + mix(np.arange(lanes, dtype=np.uint64) + np.uint64((band + 1) << 40)))
-            weak = np.diff(cuts) < 2
-            out.append(keys[~weak])
-            out.append(_weak_keys(np.sort(keys[weak]), lanes - unequal))
+            keys = mix((marks[cuts[1:]] ^ marks[cuts[:-1]]) + mix(np.arange(lanes, dtype=np.uint64)))
+            out.append(keys & ~np.uint64(127) | np.uint64(band))
         band -= 1
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
-
-
-def _weak_keys(weak: np.ndarray, equal: int) -> np.ndarray:
-    """Keys for partners that agree in at least ``equal`` lanes, all of them weak.
-
-    In a common order, the first two lanes they agree in are among the first
-    ``len(weak) - equal + 2`` of either one.
-    """
-    first = weak[: max(0, len(weak) - equal + 2)] if len(weak) >= equal else weak[:0]
-    if len(first) > MOST_PAIRED:
-        return first[:-1]
-    i, j = np.triu_indices(len(first), 1)
-    return mix(first[i] * np.uint64(3) + first[j])
+    return np.concatenate(out)
 
 
 def set_number(shingles: np.ndarray) -> int:
@@ -107,24 +91,14 @@ def set_number(shingles: np.ndarray) -> int:
 
 
 def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows of documents, and rows of packed lane keys with the sets they belong to.
-
-    A key that several sets of one task share is passed on once; the sets are
-    linked on the spot.
-    """
+    """Rows of documents, and rows of packed lane keys with the sets they belong to."""
 
     def packed(keys: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
         every = np.concatenate(keys)
         of = np.repeat(np.arange(len(nodes), dtype=np.uint32), [len(k) for k in keys])
-        ranked = np.lexsort((of, every))
-        every, of = every[ranked], of[ranked]
-        fresh = np.diff(every, prepend=every[:1] + np.uint64(1)) != 0
-        first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] if len(every) else ranked
-        sets = np.array(nodes, dtype=np.int64)
-        a, b = lowest_in_reach(sets[of[first[~fresh]]], sets[of[~fresh]])
-        columns = {n: pa.nulls(1, pa.int64()) for n in ("doc_id", "n_shingles", "set_id")}
-        values = {"keys": every[fresh].tobytes(), "places": to_planes(of[fresh]), "nodes": sets.tobytes(), "a": a.tobytes(), "b": b.tobytes()}
-        return pa.RecordBatch.from_pydict(columns | {n: pa.array([v], pa.binary()) for n, v in values.items()})
+        ranked = np.argsort(every)
+        values = [every[ranked].tobytes(), to_planes(of[ranked]), np.array(nodes, dtype=np.int64).tobytes()]
+        return pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.array([v], pa.binary()) for v in values], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, size, done = [], [], 0, set()
@@ -145,7 +119,7 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     keys, nodes, size, done = [], [], 0, set()
             blank = pa.nulls(batch.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), *[blank] * 5], names
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), *[blank] * 3], names
             )
         if keys:
             yield packed(keys, nodes)
@@ -154,8 +128,8 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, _FEATURES)
 
 
-def _candidates(chunks: DataFrame) -> DataFrame:
-    """Links between sets that share a lane key: each to the smallest of them."""
+def _candidates(chunks: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that agree in lanes: each to the smallest set with the same key."""
     total = chunks.agg(F.coalesce(F.sum(F.length("keys")), F.lit(0))).first()[0] // 8
     parts = max(16, -(-total // CHUNK_KEYS))
 
@@ -171,25 +145,46 @@ def _candidates(chunks: DataFrame) -> DataFrame:
                     "nodes": pa.array([nodes[a:b].tobytes() for _, a, b in cuts], pa.binary()),
                 })
 
-    def link(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table) -> pa.Table:
+        """Keys that several sets have, and how many."""
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
         nodes = np.concatenate([np.frombuffer(n, np.int64) for n in table["nodes"].to_pylist()])
-        ranked = np.argsort(keys, kind="stable")
-        keys, nodes = keys[ranked], nodes[ranked]
-        again = np.flatnonzero(keys[1:] == keys[:-1])
-        a, b = lowest_in_reach(nodes[again], nodes[again + 1])
-        return pa.table({"a": a, "b": b})
+        ranked = np.argsort(keys)
+        again = keys[ranked][1:] == keys[ranked][:-1]
+        shared = ranked[np.append(again, False) | np.insert(again, 0, False)]
+        shared = shared[np.lexsort((nodes[shared], keys[shared]))]
+        keys, nodes = keys[shared], nodes[shared]
+        once = np.ones(len(keys), dtype=bool)  # copies of a set come from several tasks
+        once[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        _, of, sets = np.unique(keys[once], return_inverse=True, return_counts=True)
+        sets = sets[of]
+        return pa.table({"node": nodes[once][sets > 1], "key": keys[once][sets > 1].view(np.int64), "sets": sets[sets > 1]})
+
+    def choose(table: pa.Table) -> pa.Table:
+        """Leave out of each set's keys in a band those that most other sets have."""
+        node, key, sets = (table[c].to_numpy() for c in ("node", "key", "sets"))
+        band = key & 127
+        ranked = np.lexsort((key, -sets, band, node))
+        node, key, band = node[ranked], key[ranked], band[ranked]
+        fresh = np.ones(len(node), dtype=bool)
+        fresh[1:] = (node[1:] != node[:-1]) | (band[1:] != band[:-1])
+        place = np.arange(len(node)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+        equal = np.array([lanes_for(b, percent)[1] for b in range(len(BANDS) - 1)])
+        kept = place >= equal[band] - 1
+        return pa.table({"key": key[kept], "node": node[kept]})
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column(0), batch.column(1)):
-                ends = [pa.array(np.frombuffer(x.as_py(), np.int64)) for x in (a, b)]
-                yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+    def link(table: pa.Table) -> pa.Table:
+        key, node = table["key"].to_numpy(), table["node"].to_numpy()
+        ranked = np.argsort(key)
+        key, node = key[ranked], node[ranked]
+        again = np.flatnonzero(key[1:] == key[:-1])
+        a, b = lowest_in_reach(node[again], node[again + 1])
+        return pa.table({"a": a, "b": b})
 
     sent = map_batches(chunks.select("keys", "places", "nodes"), send, "part int, keys binary, nodes binary")
-    return sent.groupBy("part").applyInArrow(link, "a long, b long").union(
-        map_batches(chunks.select("a", "b"), unpack, "a long, b long")
-    )
+    shared = sent.groupBy("part").applyInArrow(count, "node long, key long, sets long")
+    chosen = shared.groupBy(F.pmod(F.hash("node"), F.lit(parts)).alias("part")).applyInArrow(choose, "key long, node long")
+    return chosen.groupBy(F.pmod(F.hash("key"), F.lit(parts)).alias("part")).applyInArrow(link, "a long, b long")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -269,7 +264,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     features = saved(_features(docs, words, percent), "near-features")
     rows = features.where("doc_id is not null").select("doc_id", "n_shingles", "set_id")
-    candidates = connected_components(_candidates(features.where("keys is not null")))
+    candidates = connected_components(_candidates(features.where("keys is not null"), percent))
     kinds = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     members = saved(kinds.join(candidates, kinds["set_id"] == candidates["node"]).drop("node"), "near-members")
     groups = connected_components(_verified(docs, members, words, percent))
