@@ -38,7 +38,7 @@ from ledgerline.llm.tables import map_batches
 WORD_END = "</w>"
 #: Words whose encoding a worker remembers, twice: once full, the memory becomes
 #: the older one, from which words still in use are taken over.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 80_000
 
 #: White space as the tokenizer sees it; ``str.split`` would also split at U+001C to U+001F.
 SPACE = regex.compile(r"\s+")
@@ -183,8 +183,7 @@ class WordTokenizer:
         found = self.older.get(run) or self._encode_run(run)
         self.known[run] = found
         if len(self.known) >= REMEMBERED_WORDS:
-            self.older = dict(self.known)
-            self.known.clear()
+            self.older, self.known = self.known, {}
             self.known_pieces.clear()
             self.automaton.arcs.clear()
         return found
@@ -192,13 +191,12 @@ class WordTokenizer:
     def encode(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, the decimal ids and the decoded text, each joined by one space."""
         runs: list[tuple[int, str, str]] = []
-        known = self.known
         for k, part in enumerate(self.split_added.split(text) if self.split_added else [text]):
             if k % 2:
                 runs.append((1, str(self.added[part]), part))
             else:
                 found = SPACE.split(part) if CONTROLS.search(part) else part.split()
-                runs += [known.get(run) or self._learn(run) for run in found if run]
+                runs += [self.known.get(run) or self._learn(run) for run in found if run]
         counts, ids, labels = zip(*filter(_has_tokens, runs)) if any(map(_has_tokens, runs)) else ((), (), ())
         return sum(counts), " ".join(ids), " ".join(labels)
 
