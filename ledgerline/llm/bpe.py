@@ -38,7 +38,7 @@ from ledgerline.llm.tables import map_batches
 WORD_END = "</w>"
 #: Words whose encoding a worker remembers, twice: once full, the memory becomes
 #: the older one, from which words still in use are taken over.
-REMEMBERED_WORDS = 80_000
+REMEMBERED_WORDS = 120_000
 
 #: White space as the tokenizer sees it; ``str.split`` would also split at U+001C to U+001F.
 SPACE = regex.compile(r"\s+")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
@@ -31,11 +32,18 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this library's modules to the executors, once per Spark application."""
+    """Send this library's modules to the executors, once per Spark application.
+
+    Texts are long rows, so Arrow batches are made smaller unless the session
+    has a setting of its own.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":  # Spark's default
+        spark.conf.set(BATCH_ROWS, "1000")
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
@@ -51,9 +59,24 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` with this library importable in the tasks."""
+    """``mapInArrow`` with this library importable in the tasks.
+
+    A worker gives unused memory back after each task, as it stays for others.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(task, schema)
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim is not None:
+        trim(0)
 
 
 def same_plan(ids: DataFrame) -> DataFrame:
