@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import chained, cut_by_range, from_planes, text_slices, to_planes, words
+from ledgerline.llm.packed import chained, cut_by_range, from_planes, pack_sorted, text_slices, to_planes, unpack_sorted, words
 from ledgerline.llm.tables import map_batches, saved
 
 #: Words of one block (a longer document is a block of its own), and distinct
@@ -99,12 +99,12 @@ def count_grams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
                         "block": pa.array([row["block"]] * len(cuts), pa.int64()),
                         "level": pa.array([n] * len(cuts), pa.int32()),
                         "part": pa.array([p for p, _, _ in cuts], pa.int32()),
-                        "grams": pa.array([grams[a:b].tobytes() for _, a, b in cuts], pa.binary()),
+                        "grams": pa.array([pack_sorted(grams[a:b]) for _, a, b in cuts], pa.binary()),
                         "counts": pa.array([to_planes(counts[a:b]) for _, a, b in cuts], pa.binary()),
                     })
 
     def add(table: pa.Table) -> pa.Table:
-        rows = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+        rows = [unpack_sorted(g) for g in table["grams"].to_pylist()]
         counts = np.concatenate([from_planes(c, np.int64) for c in table["counts"].to_pylist()])
         _, inverse = np.unique(np.concatenate(rows), return_inverse=True)
         totals = np.bincount(inverse, counts).astype(np.int64)[inverse]

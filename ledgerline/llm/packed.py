@@ -141,3 +141,12 @@ def to_planes(numbers: np.ndarray) -> bytes:
 def from_planes(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def pack_sorted(ranked: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, whose highest bytes are mostly 0."""
+    return to_planes(np.diff(ranked, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components, lowest_in_reach
-from ledgerline.llm.packed import cut_by_range, from_planes, mix, shingle_sets, text_slices, to_planes
+from ledgerline.llm.packed import cut_by_range, from_planes, mix, pack_sorted, shingle_sets, text_slices, to_planes, unpack_sorted
 from ledgerline.llm.tables import map_batches, same_plan, saved
 
 #: Lane keys a task gathers before it writes them, and keys compared in one group.
@@ -97,7 +97,7 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
         every = np.concatenate(keys)
         of = np.repeat(np.arange(len(nodes), dtype=np.uint32), [len(k) for k in keys])
         ranked = np.argsort(every)
-        values = [every[ranked].tobytes(), to_planes(of[ranked]), np.array(nodes, dtype=np.int64).tobytes()]
+        values = [pack_sorted(every[ranked]), to_planes(of[ranked]), np.array(nodes, dtype=np.int64).tobytes()]
         return pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.array([v], pa.binary()) for v in values], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,18 +136,18 @@ def _candidates(chunks: DataFrame, percent: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = np.frombuffer(row["keys"], np.uint64)
+                keys = unpack_sorted(row["keys"])
                 nodes = np.frombuffer(row["nodes"], np.int64)[from_planes(row["places"], np.uint32)]
                 cuts = list(cut_by_range(keys, parts))
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([p for p, _, _ in cuts], pa.int32()),
-                    "keys": pa.array([keys[a:b].tobytes() for _, a, b in cuts], pa.binary()),
+                    "keys": pa.array([pack_sorted(keys[a:b]) for _, a, b in cuts], pa.binary()),
                     "nodes": pa.array([nodes[a:b].tobytes() for _, a, b in cuts], pa.binary()),
                 })
 
     def count(table: pa.Table) -> pa.Table:
         """Keys that several sets have, and how many."""
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
+        keys = np.concatenate([unpack_sorted(k) for k in table["keys"].to_pylist()])
         nodes = np.concatenate([np.frombuffer(n, np.int64) for n in table["nodes"].to_pylist()])
         ranked = np.argsort(keys)
         again = keys[ranked][1:] == keys[ranked][:-1]
