@@ -23,7 +23,9 @@ from ledgerline.llm.tables import map_batches, saved
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 15
 #: Labelled documents that the target and the level are fitted on, at most.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 40_000
+#: Occurrences added to a bucket on both sides, so that rare n-grams say little.
+PRIOR = 20.0
 #: Rows among which the k-th largest value is looked up directly.
 DIRECT_ROWS = 10_000
 
@@ -148,7 +150,7 @@ def classify_quality(
 
     ``labels`` has ``doc_id``, ``quality`` (1: good) and ``toxic`` (1: not a
     target); rows with a null there are not used. The target model and the
-    level are fitted on at most ``max_documents`` labelled documents, the raw
+    level are fitted on one half each of at most ``max_documents`` labelled documents, the raw
     model on all text. Returns ``doc_id``, ``n_grams``, ``log_weight`` and
     ``selected`` for every row. A null or empty text has weight 0 in the log:
     neither good nor bad. Without labels of both kinds every document is kept.
@@ -160,11 +162,13 @@ def classify_quality(
         bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
         known = known.where(bucket < int(max_documents / total * (1 << 40)))
     labelled = saved(docs.select("doc_id", "text").join(known, "doc_id"), "quality-labelled")
-    target = gram_counts(labelled.where("quality = 1 and toxic = 0"))
+    half = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2))
+    target = gram_counts(labelled.where("quality = 1 and toxic = 0").where(half == 0))
     raw = gram_counts(docs)
-    smooth = 0.5
-    ratios = np.log((target + smooth) / (target.sum() + smooth * BUCKETS)) - np.log((raw + smooth) / (raw.sum() + smooth * BUCKETS))
-    examples = log_weights(labelled, ratios).join(known, "doc_id").select("log_weight", "quality").toArrow()
+    expected = raw / max(1.0, raw.sum()) * target.sum()
+    ratios = np.log((target + PRIOR) / (expected + PRIOR))
+    others = labelled.where(half == 1)  # the target has not seen these
+    examples = log_weights(others, ratios).join(known, "doc_id").select("log_weight", "quality").toArrow()
     level = best_level(examples["log_weight"].to_numpy(), examples["quality"].to_numpy() == 1)
     weighted = saved(log_weights(docs, ratios), "quality-weights")
     return gumbel_top_k(weighted, weighted.where(F.col("log_weight") >= F.lit(level)).count(), seed)
