@@ -132,8 +132,10 @@ def silver_table(df: DataFrame, name: str, keep_order: bool = False) -> DataFram
 
 
 def build_silver(raw: Mapping[str, DataFrame], keep_order: bool = False) -> dict[str, DataFrame]:
-    """Silver version of every source table present in ``raw``."""
-    return {name: silver_table(df, name, keep_order) for name, df in raw.items() if name in SOURCE_SPECS}
+    """Silver version of every table in ``raw``; each needs a declared shape."""
+    if unknown := sorted(set(raw) - set(SOURCE_SPECS)):
+        raise ValueError(f"no declared shape for: {', '.join(unknown)}")
+    return {name: silver_table(df, name, keep_order) for name, df in raw.items()}
 
 
 #: Tables the KPI-mart profile deduplicates; all others keep every row.

@@ -59,13 +59,16 @@ def in_calendar(df: DataFrame, calendar: DataFrame, date_col: str) -> DataFrame:
     return df.join(days, F.col(date_col) == F.col("_cal_date"), "left_semi")
 
 
-def revenue_daily(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per calendar day with revenue orders: revenue, discounts, orders, AOV."""
+def revenue_daily(orders: DataFrame, calendar: DataFrame, repeated: bool = False) -> DataFrame:
+    """Per calendar day with revenue orders: revenue, discounts, orders, AOV.
+
+    With ``repeated``, an order may have several rows, and counts once a day.
+    """
     kept = in_calendar(revenue_orders(orders), calendar, "order_date")
     agg = kept.groupBy(F.col("order_date").alias("date")).agg(
         F.sum("total_cents").alias("rev_cents"),
         F.sum(cents("discount")).alias("disc_cents"),
-        F.count("order_id").alias("orders"),
+        (F.count_distinct("order_id") if repeated else F.count("order_id")).alias("orders"),
     )
     return agg.select(
         "date",

@@ -56,10 +56,9 @@ def heavy_hitter_products(items: DataFrame, orders: DataFrame, share: float = 0.
     per_product = (
         per_order_product.join(rev, "order_id", "left_semi").groupBy("product_id").agg(F.sum("units").alias("units"))
     )
-    # The grand total is one number: a global partial aggregate, then a scalar threshold.
-    total = per_product.agg(F.sum("units")).first()[0] or 0
+    total = per_product.agg(F.sum("units")).scalar()
     return (
-        per_product.filter(F.col("units") > F.lit(share * total))
+        per_product.filter(F.col("units") > F.lit(share) * total)
         .select("product_id", F.col("units").cast("double").alias("est_units"))
         .orderBy(F.desc("est_units"), "product_id")
     )

@@ -86,8 +86,8 @@ def run_medallion_etl(spark: SparkSession, source_dir: str, out_root: str) -> Da
 
 
 def medallion_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The medallion run for ``source_dir``; the report is returned even when the gate stops it."""
+    """The medallion run for ``source_dir``, into the layers that other jobs load from; the report is returned even when the gate stops it."""
     try:
-        return run_medallion_etl(spark, source_dir, os.path.join(layer_root(spark, source_dir), "medallion"))
+        return run_medallion_etl(spark, source_dir, layer_root(spark, source_dir))
     except GateFailed as stopped:
         return stopped.report

@@ -66,7 +66,7 @@ def executive_views(spark: SparkSession) -> dict[str, DataFrame]:
     items = items_from_fact(spark.table("analytics.fact_order_items"))
     calendar = spark.table("analytics.dim_date")
     views = {
-        "v_exec_revenue_daily": marts.revenue_daily(orders, calendar),
+        "v_exec_revenue_daily": marts.revenue_daily(orders, calendar, repeated=True),
         "v_exec_margin_daily": marts.margin_daily(items, orders, calendar),
         "v_exec_pipeline": marts.opportunity_stages(spark.table("analytics.fact_pipeline")),
         "v_exec_fulfillment": marts.fulfillment_by_carrier(spark.table("analytics.fact_shipments")),

@@ -51,11 +51,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for layers, reports and stream state written by the jobs."""
+    """Root folder for layers, reports and stream state written by the jobs.
+
+    The same for every session with the same ``spark.checkpoint.dir``.
+    """
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
         return explicit
-    return os.path.join(checkpoint_dir(spark), "ledgerline-workspace")
+    # Spark keeps each session's checkpoints in a folder of its own; the
+    # workspace lies beside these, so that the next session finds it.
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or os.path.dirname(checkpoint_dir(spark))
+    return os.path.join(shared, "ledgerline-workspace")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

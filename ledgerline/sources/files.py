@@ -31,7 +31,7 @@ def write_parquet_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Headered CSV with quotes escaped by doubling.
+    """Headered CSV with quotes escaped by doubling and outer blanks kept.
 
     ``single_file`` is for small, already-sorted aggregates (a report of a
     few hundred rows): one task writes them, in order. Large tables are
@@ -43,6 +43,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

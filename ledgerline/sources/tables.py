@@ -11,11 +11,9 @@ put first.
 from __future__ import annotations
 
 import os
-import re
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Columns that carry input order; kept out of every published table.
@@ -135,29 +133,9 @@ SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SPECS)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any filesystem Spark can read.
-
-    Local paths (no scheme, or ``file:``) are answered by the local
-    filesystem; any other scheme goes through Spark's own file listing
-    (which raises for a missing path), so HDFS and object stores work too.
-    """
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.format("text").load(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def _local_path(path: str) -> str | None:
-    scheme = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):", path)
-    if scheme is None:
-        return path
-    if scheme.group(1).lower() == "file":
-        return re.sub(r"^file:(//)?", "", path)
-    return None
+    """Whether a file or folder exists, on the filesystem that Spark would read it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -166,40 +144,15 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return single if path_exists(spark, single) else os.path.join(source_dir, name)
 
 
-def with_input_order(df: DataFrame, compact: bool = True) -> DataFrame:
-    """Attach the input order of every row of a file scan.
-
-    ``_src_pos`` is the row position inside its file. ``_src_file`` is the
-    file path, or with ``compact`` the file's rank among the scanned paths
-    (an int): the same order, but four bytes instead of a path string on
-    every row that a deduplication shuffle moves. A single-file scan gets a
-    constant rank with no extra work; otherwise the ranks come from a
-    metadata-only scan of the distinct paths, broadcast back to the rows.
-    That side has one row per input file, so its size is bounded by the file
-    listing the driver already holds.
-    """
-    path = F.col("_metadata.file_path")
-    pos = F.col("_metadata.row_index")
-    if not compact:
-        return df.withColumns({SOURCE_FILE: path, SOURCE_POS: pos})
-    if len(df.inputFiles()) <= 1:
-        return df.withColumns({SOURCE_FILE: F.lit(0), SOURCE_POS: pos})
-    tagged = df.withColumns({"_src_path": path, SOURCE_POS: pos})
-    ranks = (
-        df.select(path.alias("_rank_path"))
-        .distinct()
-        .withColumn(SOURCE_FILE, (F.row_number().over(Window.orderBy("_rank_path")) - 1).cast("int"))
-    )
-    joined = tagged.join(F.broadcast(ranks), F.col("_src_path") == F.col("_rank_path"))
-    return joined.drop("_src_path", "_rank_path")
-
-
-def read_source(
-    spark: SparkSession, source_dir: str, name: str, ordered: bool = True, compact: bool = True
-) -> DataFrame:
+def with_input_order(df: DataFrame) -> DataFrame:
+    """Attach the input order of every row of a file scan: its file's path and its position there."""
+    return df.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), SOURCE_POS: F.col("_metadata.row_index")})
+
+
+def read_source(spark: SparkSession, source_dir: str, name: str, ordered: bool = True) -> DataFrame:
     """Read one Parquet source table, with its input order columns by default."""
     df = spark.read.parquet(table_path(spark, source_dir, name))
-    return with_input_order(df, compact) if ordered else df
+    return with_input_order(df) if ordered else df
 
 
 def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:

@@ -81,9 +81,8 @@ def test_first_row_across_files_follows_path_then_position(spark, tmp_path):
     # part-b holds "x" at row 0; part-a holds it at row 2 and is first by path.
     pq.write_table(rows([("y", "b0"), ("x", "b1")]), folder / "part-b.parquet")
     pq.write_table(rows([("z", "a0"), ("w", "a1"), ("x", "a2")]), folder / "part-a.parquet")
-    for compact in (True, False):
-        silver = cleaning.silver_table(read_source(spark, str(tmp_path), "customers", compact=compact), "customers")
-        assert {r.customer_id: r.email for r in silver.collect()}["x"] == "a2"
+    silver = cleaning.silver_table(read_source(spark, str(tmp_path), "customers"), "customers")
+    assert {r.customer_id: r.email for r in silver.collect()}["x"] == "a2"
 
 
 def test_named_coercions_ignore_absent_columns(spark):

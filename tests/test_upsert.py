@@ -30,11 +30,11 @@ def test_batches_replay_and_brute_force(spark, tmp_path, data_root):
     cols = SOURCE_SPECS["shop_orders"].column_names
 
     one = str(tmp_path / "one")
-    merge_latest(spark, one, read_source(spark, src, "shop_orders", compact=False), key, buckets=4)
+    merge_latest(spark, one, read_source(spark, src, "shop_orders"), key, buckets=4)
 
     split = str(tmp_path / "split")
     for i in (2, 0, 1, 1):  # out of order, with one batch replayed
-        batch = read_source(spark, str(batches), "shop_orders", compact=False).filter(f"_src_file like '%part-{i}.parquet'")
+        batch = read_source(spark, str(batches), "shop_orders").filter(f"_src_file like '%part-{i}.parquet'")
         merge_latest(spark, split, batch, key, buckets=4)
 
     a = read_current(spark, one, cols)
@@ -52,7 +52,7 @@ def test_empty_first_batch_then_rows(spark, tmp_path, data_root):
     src = os.path.join(data_root, "sf0.001")
     key = SOURCE_SPECS["customers"].key
     target = str(tmp_path / "customers_current")
-    rows = read_source(spark, src, "customers", compact=False)
+    rows = read_source(spark, src, "customers")
     merge_latest(spark, target, rows.limit(0), key, buckets=4)
     merge_latest(spark, target, rows, key, buckets=4)
     current = read_current(spark, target, SOURCE_SPECS["customers"].column_names)
