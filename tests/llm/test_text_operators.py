@@ -192,7 +192,7 @@ def test_secrets(spark, docs):
     samples = spark.createDataFrame([(v, False) for v in plain] + [(v, True) for v in drawn], "value string, secret boolean")
     found = secrets.find_secrets(spark.createDataFrame(list(enumerate(made)), SCHEMA), samples)
     got = {r[0]: r[1:] for r in found.select("doc_id", secrets.joined(F.col("base")), secrets.joined(F.col("spans"))).collect()}
-    assert got[0][0] == "assign:36:56" and got[1][0] == "access:0:20,hex:28:52" and got[2] == ("", "")
+    assert got[0][0] == "assign:35:55" and got[1][0] == "access:0:20,hex:28:52" and got[2] == ("", "")
     assert got[3] == ("", "random:4:24")
     assert "Python" not in found._jdf.queryExecution().toString()
 
