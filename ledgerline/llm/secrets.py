@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,8 @@ CANDIDATE = SpanKind(
 )
 #: Labelled strings of each sort that the models are fitted on, at most.
 TRAINING_STRINGS = 50_000
+#: Weight of a character's own frequency against that of its pairs, in pairs.
+PRIOR = 5.0
 #: Mean log-likelihood ratio per character pair from which a string is a secret.
 MIN_RATIO = 0.5
 
@@ -74,20 +77,25 @@ def character_pairs(value: Column) -> Column:
 def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, from strings (``value``) labelled ``secret``.
 
-    Both models share the alphabet of letters, digits and signs; each pair's
-    count starts at one half. Without samples all ratios are 0. The result has
+    Both models share the alphabet of letters, digits and signs. A pair that was
+    seldom seen counts by how common its second character is. Without samples all ratios are 0. The result has
     128 * 128 numbers, whatever the number of samples.
     """
     pairs = samples.select("secret", F.explode(character_pairs(F.col("value"))).alias("pair"))
     counts = {(r["secret"], r["pair"]): r["count"] for r in pairs.groupBy("secret", "pair").count().collect()}
     if len({secret for secret, _ in counts}) < 2:
         return [0.0] * (128 * 128)
-    totals: dict[tuple[bool, int], float] = {}
+    firsts: dict[tuple[bool, int], float] = defaultdict(float)
+    seconds: dict[tuple[bool, int], float] = defaultdict(float)
+    totals: dict[bool, float] = defaultdict(float)
     for (secret, pair), n in counts.items():
-        totals[secret, pair // 128] = totals.get((secret, pair // 128), 0) + n
+        firsts[secret, pair // 128] += n
+        seconds[secret, pair % 128] += n
+        totals[secret] += n
 
     def log_share(secret: bool, pair: int) -> float:
-        return math.log((counts.get((secret, pair), 0) + 0.5) / (totals.get((secret, pair // 128), 0) + 0.5 * 66))
+        alone = (seconds[secret, pair % 128] + 0.5) / (totals[secret] + 0.5 * 66)
+        return math.log((counts.get((secret, pair), 0) + PRIOR * alone) / (firsts[secret, pair // 128] + PRIOR))
 
     return [round(log_share(True, p) - log_share(False, p), 4) for p in range(128 * 128)]
 
