@@ -161,7 +161,8 @@ def classify_quality(
     if total > max_documents:
         bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
         known = known.where(bucket < int(max_documents / total * (1 << 40)))
-    labelled = saved(docs.select("doc_id", "text").join(known, "doc_id"), "quality-labelled")
+    # At most about ``max_documents`` short rows: sent to the texts, which then stay where they are.
+    labelled = saved(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "quality-labelled")
     half = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2))
     target = gram_counts(labelled.where("quality = 1 and toxic = 0").where(half == 0))
     raw = gram_counts(docs)
