@@ -1,15 +1,16 @@
 """Keep a current-state table by merging batches of re-sent rows.
 
-The target is Parquet, partitioned by a hash bucket of the key. Merging a
-batch rewrites only the buckets the batch touches (dynamic partition
-overwrite), so the table is updated in place rather than rebuilt. Each key
-keeps its row with the greatest ``updated_at`` (NULL loses to any value),
-ties going to the row later in input order (file path, then row position).
-That choice is associative and idempotent, so the result does not depend on
-how the input is split into batches, and replaying a batch changes nothing.
-
-The merged buckets are checkpointed before they are written back, which cuts
-their lineage from the files being replaced.
+Each key's current row is the one with the greatest ``updated_at`` (NULL
+loses to any value), ties going to the row later in input order (file path,
+then row position). That choice is associative and idempotent, so the result
+does not depend on how the input is split into batches, and replaying a batch
+changes nothing.
+
+A merge therefore only adds the batch's own winning rows to the table; its
+cost follows the batch, not the table. Readers choose the current row among
+all that were added. :func:`compact` now and then writes the current rows
+alone as the table's next generation, and leaves the one before in place.
+One writer at a time may merge or compact.
 """
 
 from __future__ import annotations
@@ -20,14 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import reliable_checkpoint
-from ledgerline.sources.tables import ORDER_COLUMNS, path_exists
+from ledgerline.sources.tables import ORDER_COLUMNS, folder_names, path_exists
 
-BUCKET = "_bucket"
-
-
-def _bucket(key: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+GENERATION = "generation-"
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: str = "updated_at") -> DataFrame:
@@ -37,47 +33,50 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: str = "updated_at
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def _generations(spark: SparkSession, target: str) -> list[int]:
+    names = folder_names(spark, target)
+    return sorted(int(n.removeprefix(GENERATION)) for n in names if n.startswith(GENERATION))
+
+
+def _folder(target: str, generation: int) -> str:
+    return os.path.join(target, f"{GENERATION}{generation}")
+
+
+def _newest(spark: SparkSession, target: str) -> int:
+    """The newest generation that was written to its end; 0 for a new table."""
+    done = [g for g in _generations(spark, target) if path_exists(spark, os.path.join(_folder(target, g), "_SUCCESS"))]
+    return max(done, default=0)
+
+
 def merge_latest(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    version: str = "updated_at",
-    buckets: int = 16,
+    spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str], version: str = "updated_at"
 ) -> str:
     """Merge ``batch`` (with input-order columns) into the table at ``target``.
 
     Rows with a NULL key are not kept. Returns ``target``.
     """
-    known = F.col(key[0]).isNotNull()
-    for k in key[1:]:
-        known = known & F.col(k).isNotNull()
-    incoming = latest_per_key(batch.filter(known), key, version).withColumn(BUCKET, _bucket(key, buckets))
-    exists = path_exists(spark, target)
-    if exists:
-        # Bucket ids are bounded by ``buckets``; filtering the partition
-        # column on them reads only the touched buckets, and only those are
-        # rewritten below.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = (
-            spark.read.schema(incoming.schema)
-            .parquet(target)
-            .filter(F.col(BUCKET).isin(touched))
-            .select(*incoming.columns)
-        )
-        merged = latest_per_key(current.unionByName(incoming), key, version)
-    else:
-        merged = incoming
-    merged = reliable_checkpoint(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+    winners = latest_per_key(batch.dropna(subset=list(key)), key, version)
+    winners.write.mode("append").parquet(_folder(target, _newest(spark, target)))
     return target
 
 
-def read_current(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """The current-state rows with the published columns only."""
-    return spark.read.parquet(target).select(*columns)
+def _current(spark: SparkSession, target: str, key: Sequence[str], version: str) -> DataFrame:
+    return latest_per_key(spark.read.parquet(_folder(target, _newest(spark, target))), key, version)
+
+
+def read_current(
+    spark: SparkSession, target: str, key: Sequence[str], columns: Sequence[str], version: str = "updated_at"
+) -> DataFrame:
+    """The current row of each key, with the published columns only."""
+    return _current(spark, target, key, version).select(*columns)
+
+
+def compact(spark: SparkSession, target: str, key: Sequence[str], version: str = "updated_at") -> str:
+    """Write the current rows alone as the next generation; returns its folder.
+
+    Readers move to it once it is complete. Older generations are left for
+    the table's owner to remove.
+    """
+    folder = _folder(target, max(_generations(spark, target), default=0) + 1)
+    _current(spark, target, key, version).write.parquet(folder)
+    return folder

@@ -14,8 +14,9 @@ from ledgerline.sources.tables import SOURCE_SPECS, read_source
 def _current(spark: SparkSession, source_dir: str, table: str, target_name: str) -> DataFrame:
     target = os.path.join(layer_root(spark, source_dir), "current", target_name)
     batch = read_source(spark, source_dir, table)
-    merge_latest(spark, target, batch, SOURCE_SPECS[table].key)
-    return read_current(spark, target, [c for c in batch.columns if not c.startswith("_src_")])
+    key = SOURCE_SPECS[table].key
+    merge_latest(spark, target, batch, key)
+    return read_current(spark, target, key, [c for c in batch.columns if not c.startswith("_src_")])
 
 
 def orders_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -138,6 +138,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly in a folder; none if it does not exist."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(place)] if files.exists(place) else []
+
+
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Location of a source table: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
     single = os.path.join(source_dir, f"{name}.parquet")

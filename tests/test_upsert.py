@@ -4,8 +4,9 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from ledgerline.operators.upsert import merge_latest, read_current
+from ledgerline.operators.upsert import compact, merge_latest, read_current
 from ledgerline.sources.tables import SOURCE_SPECS, read_source
 
 
@@ -30,15 +31,15 @@ def test_batches_replay_and_brute_force(spark, tmp_path, data_root):
     cols = SOURCE_SPECS["shop_orders"].column_names
 
     one = str(tmp_path / "one")
-    merge_latest(spark, one, read_source(spark, src, "shop_orders"), key, buckets=4)
+    merge_latest(spark, one, read_source(spark, src, "shop_orders"), key)
 
     split = str(tmp_path / "split")
     for i in (2, 0, 1, 1):  # out of order, with one batch replayed
         batch = read_source(spark, str(batches), "shop_orders").filter(f"_src_file like '%part-{i}.parquet'")
-        merge_latest(spark, split, batch, key, buckets=4)
+        merge_latest(spark, split, batch, key)
 
-    a = read_current(spark, one, cols)
-    b = read_current(spark, split, cols)
+    a = read_current(spark, one, key, cols)
+    b = read_current(spark, split, key, cols)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
 
@@ -53,7 +54,30 @@ def test_empty_first_batch_then_rows(spark, tmp_path, data_root):
     key = SOURCE_SPECS["customers"].key
     target = str(tmp_path / "customers_current")
     rows = read_source(spark, src, "customers")
-    merge_latest(spark, target, rows.limit(0), key, buckets=4)
-    merge_latest(spark, target, rows, key, buckets=4)
-    current = read_current(spark, target, SOURCE_SPECS["customers"].column_names)
+    merge_latest(spark, target, rows.limit(0), key)
+    merge_latest(spark, target, rows, key)
+    current = read_current(spark, target, key, SOURCE_SPECS["customers"].column_names)
     assert current.count() == rows.select("customer_id").distinct().count()
+
+
+def test_small_batch_adds_only_its_rows_and_compaction_keeps_the_table(spark, tmp_path, data_root):
+    key, cols = SOURCE_SPECS["customers"].key, SOURCE_SPECS["customers"].column_names
+    rows = read_source(spark, os.path.join(data_root, "sf0.001"), "customers")
+    target = str(tmp_path / "customers_current")
+    merge_latest(spark, target, rows, key)
+    before = spark.read.parquet(f"{target}/generation-0").count()
+
+    changed = rows.filter("customer_id = 'C000000000001'").withColumn(
+        "updated_at", F.lit("2030-01-01").cast("timestamp_ntz")).withColumn("segment", F.lit("Changed"))
+    merge_latest(spark, target, changed, key)
+    assert spark.read.parquet(f"{target}/generation-0").count() == before + 1
+    current = read_current(spark, target, key, cols)
+    assert [r.customer_id for r in current.filter("segment = 'Changed'").collect()] == ["C000000000001"]
+
+    os.makedirs(f"{target}/generation-1/_temporary")  # a compaction that was cut off
+    expected = set(current.collect())
+    assert compact(spark, target, key).endswith("generation-2")
+    assert set(read_current(spark, target, key, cols).collect()) == expected
+    assert spark.read.parquet(f"{target}/generation-2").count() == before
+    merge_latest(spark, target, rows, key)  # older rows sent again change nothing
+    assert set(read_current(spark, target, key, cols).collect()) == expected
