@@ -10,8 +10,9 @@ time it meets the parent keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,19 +97,24 @@ def order_header_checks(orders: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The seven checks on silver tables, one row each, in a fixed order."""
-    orders = silver["shop_orders"]
+def quality_report(silver: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The seven checks on silver tables, one row each, in a fixed order.
+
+    ``parents`` are the tables that keys are looked up in, ``silver`` by
+    default; they may hold repeated rows, which spares deduplicating them.
+    """
+    orders, parents = silver["shop_orders"], parents or silver
     header = order_header_checks(orders).withColumn("_pos", F.when(F.col("check").endswith("unique"), 1)
                                                      .when(F.col("check").endswith("non-negative"), 6).otherwise(7))
     fks = [
-        (2, "orders.customer_id exists in customers", orders, "customer_id", silver["customers"], "customer_id", CRITICAL),
-        (3, "order_items.order_id exists in orders", silver["order_lines"], "order_id", orders, "order_id", CRITICAL),
-        (4, "order_items.product_id exists in products", silver["order_lines"], "product_id", silver["products"],
+        (2, "orders.customer_id exists in customers", orders, "customer_id", parents["customers"], "customer_id", CRITICAL),
+        (3, "order_items.order_id exists in orders", silver["order_lines"], "order_id", parents["shop_orders"], "order_id", CRITICAL),
+        (4, "order_items.product_id exists in products", silver["order_lines"], "product_id", parents["products"],
          "product_id", CRITICAL),
     ]
     if "shipments" in silver:
-        fks.append((5, "shipments.order_id exists in orders", silver["shipments"], "order_id", orders, "order_id", MEDIUM))
+        fks.append((5, "shipments.order_id exists in orders", silver["shipments"], "order_id", parents["shop_orders"],
+                    "order_id", MEDIUM))
     parts = [header] + [
         check_foreign_key(child, ck, parent, pk, name, sev).withColumn("_pos", F.lit(pos))
         for pos, name, child, ck, parent, pk, sev in fks
@@ -166,15 +172,38 @@ RELATIONS: tuple[Relation, ...] = (
 )
 
 
-def orphan_rows(tables: Mapping[str, DataFrame], relations: Iterable[Relation] = RELATIONS) -> DataFrame:
-    """One row per relation: child rows whose value has no parent row."""
-    parts = []
-    for i, rel in enumerate(relations):
-        n = orphan_count(tables[rel.child], rel.child_column, tables[rel.parent], rel.parent_column)
-        parts.append(
-            n.select(F.lit(rel.name).alias("relation"), F.col("orphans").alias("orphan_rows"), F.lit(i).alias("_pos"))
+def orphan_rows(
+    tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], relations: Sequence[Relation] = RELATIONS
+) -> DataFrame:
+    """One row per relation: child rows whose value has no parent row.
+
+    ``parents`` may hold repeated rows: only their distinct keys matter. Each
+    child is read once for all its relations and rolled up per value, and all
+    relations meet their parents in one join.
+    """
+
+    def tagged(position: int, rel: Relation, value: str) -> Column:
+        return F.struct(
+            F.lit(position).alias("_pos"),
+            F.lit(f"{rel.parent}.{rel.parent_column}").alias("_parent"),
+            F.col(value).cast("string").alias("_key"),
         )
-    return stack_concurrently(parts).orderBy("_pos").drop("_pos")
+
+    by_child: dict[str, list[Column]] = {}
+    known: dict[str, DataFrame] = {}
+    for i, rel in enumerate(relations):
+        by_child.setdefault(rel.child, []).append(tagged(i, rel, rel.child_column))
+        key = tagged(i, rel, rel.parent_column)
+        known[f"{rel.parent}.{rel.parent_column}"] = parents[rel.parent].select(key["_parent"], key["_key"])
+    values = reduce(DataFrame.unionByName, [tables[t].select(F.inline(F.array(*v))) for t, v in by_child.items()])
+    per_value = values.groupBy("_pos", "_parent", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    keys = reduce(DataFrame.union, known.values()).toDF("_in", "_k").distinct()
+    orphans = per_value.join(keys, (F.col("_parent") == F.col("_in")) & F.col("_key").eqNullSafe(F.col("_k")), "left_anti")
+    names = F.array(*[F.lit(rel.name) for rel in relations])
+    # A relation without orphans still gets its row.
+    every = values.sparkSession.range(len(relations)).select(F.col("id").cast("int").alias("_pos"), F.lit(0).alias("_n"))
+    totals = orphans.select("_pos", "_n").unionByName(every).groupBy("_pos").agg(F.sum("_n").alias("orphan_rows"))
+    return totals.orderBy("_pos").select(names[F.col("_pos")].alias("relation"), "orphan_rows")
 
 
 def key_duplicate_counts(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:

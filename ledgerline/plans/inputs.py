@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleaning, model
-from ledgerline.sources.tables import read_source
+from ledgerline.sources.tables import SOURCE_SPECS, read_source
 
 
 class Sources:
@@ -25,6 +25,10 @@ class Sources:
     def raw(self, name: str, ordered: bool = True) -> DataFrame:
         return read_source(self.spark, self.source_dir, name, ordered)
 
+    def typed(self, name: str) -> DataFrame:
+        """Every row as sent, in the declared types."""
+        return cleaning.conform(self.raw(name, ordered=False), SOURCE_SPECS[name])
+
     def silver(self, name: str) -> DataFrame:
         if name not in self._silver:
             self._silver[name] = cleaning.silver_table(self.raw(name), name)

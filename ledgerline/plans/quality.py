@@ -42,7 +42,7 @@ INGEST_MANIFEST: tuple[tuple[str, str | None], ...] = (
 
 
 def silver_report(s: Sources) -> DataFrame:
-    return quality.quality_report({name: s.silver(name) for name in CHECKED_TABLES})
+    return quality.quality_report({n: s.silver(n) for n in CHECKED_TABLES}, {n: s.typed(n) for n in CHECKED_TABLES})
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def key_duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    names = {r.child for r in quality.RELATIONS} | {r.parent for r in quality.RELATIONS}
-    return quality.orphan_rows({n: s.silver(n) for n in names})
+    children, parents = {r.child for r in quality.RELATIONS}, {r.parent for r in quality.RELATIONS}
+    return quality.orphan_rows({n: s.silver(n) for n in children}, {n: s.typed(n) for n in parents})
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:

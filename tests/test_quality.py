@@ -99,3 +99,15 @@ def test_order_totals_reconcile(spark):
         2, 30.0, True, True)
     assert (got["B"].line_count, got["B"].lines_subtotal, got["B"].subtotal_matches, got["B"].total_matches) == (
         0, None, False, False)
+
+
+def test_orphans_of_all_relations(spark):
+    relations = [quality.Relation("child", "a", "one", "k"), quality.Relation("child", "b", "two", "k"),
+                 quality.Relation("one", "k", "one", "k"), quality.Relation("none", "a", "two", "k")]
+    one = spark.createDataFrame([("x",), ("x",), ("y",)], "k string")
+    two = spark.createDataFrame([("x",), (None,)], "k string")
+    child = spark.createDataFrame([("x", "y"), ("z", None), ("z", "x"), (None, "y")], "a string, b string")
+    tables = {"child": child, "one": one, "none": child.limit(0)}
+    rows = quality.orphan_rows(tables, {"one": one, "two": two}, relations).collect()
+    assert [tuple(r) for r in rows] == [("child.a -> one.k", 3), ("child.b -> two.k", 2), ("one.k -> one.k", 0),
+                                        ("none.a -> two.k", 0)]
