@@ -2,10 +2,10 @@
 
 Bronze is an all-text copy with each row's file and position, written once
 and read back, so silver is typed from exactly what was landed, in landed
-order. Silver is persisted because the report, the silver write and gold all
-read it. The quality report is saved before the gate decides; a failed
-critical check ends the run with :class:`QualityGateError` and nothing is
-written to silver or gold.
+order. The quality report reads key columns only and is saved before the gate
+decides; a failed critical check ends the run with :class:`QualityGateError`
+and nothing is written to silver or gold. Silver is then written once, and
+gold is built from the written tables.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 from ledgerline.operators import cleaning, model, quality
 from ledgerline.plans.layers import layer_root
@@ -32,9 +31,11 @@ class GateFailed(quality.QualityGateError):
         self.report = report
 
 
-def silver_from_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
-    landed = spark.read.parquet(os.path.join(bronze_dir, name))
-    typed = cleaning.conform(landed, SOURCE_SPECS[name])
+def typed_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
+    return cleaning.conform(spark.read.parquet(os.path.join(bronze_dir, name)), SOURCE_SPECS[name])
+
+
+def silver_from_bronze(typed: DataFrame, name: str) -> DataFrame:
     first = cleaning.dedup_first(typed, SOURCE_SPECS[name].key, (LANDED_FILE, LANDED_ROW))
     return first.drop(LANDED_FILE, LANDED_ROW)
 
@@ -67,22 +68,21 @@ def run_medallion_etl(spark: SparkSession, source_dir: str, out_root: str) -> Da
     present = [t for t in SOURCE_TABLES if source_exists(spark, source_dir, t)]
     land_bronze(spark, source_dir, present, bronze_dir).collect()
 
-    silver = {t: silver_from_bronze(spark, bronze_dir, t).persist(StorageLevel.MEMORY_AND_DISK) for t in present}
+    typed = {t: typed_bronze(spark, bronze_dir, t) for t in present}
+    silver = {t: silver_from_bronze(typed[t], t) for t in present}
+    report_path = os.path.join(out_root, "reports", "data_quality_report")
+    checks = quality.quality_report({t: silver[t] for t in GATE_TABLES if t in silver}, typed)
+    write_csv(checks, report_path, single_file=True)
+    report = spark.read.schema(quality.REPORT_SCHEMA).option("header", True).csv(report_path)
     try:
-        report_path = os.path.join(out_root, "reports", "data_quality_report")
-        write_csv(quality.quality_report({t: silver[t] for t in GATE_TABLES if t in silver}), report_path,
-                  single_file=True)
-        report = spark.read.schema(quality.REPORT_SCHEMA).option("header", True).csv(report_path)
-        try:
-            quality.enforce_gate(report)
-        except quality.QualityGateError as failed:
-            raise GateFailed(str(failed), report) from None
-        write_parquet_tables(silver, os.path.join(out_root, "silver"))
-        write_parquet_tables(gold_tables(spark, silver), os.path.join(out_root, "gold"))
-        return report
-    finally:
-        for df in silver.values():
-            df.unpersist()
+        quality.enforce_gate(report)
+    except quality.QualityGateError as failed:
+        raise GateFailed(str(failed), report) from None
+    silver_dir = os.path.join(out_root, "silver")
+    write_parquet_tables(silver, silver_dir)
+    written = {t: spark.read.parquet(os.path.join(silver_dir, t)) for t in present}
+    write_parquet_tables(gold_tables(spark, written), os.path.join(out_root, "gold"))
+    return report
 
 
 def medallion_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, marts, model
 from ledgerline.plans.layers import layer_root
 from ledgerline.plans.quality import INGEST_MANIFEST, ingest_report
+from ledgerline.plans.warehouse import items_from_fact
 from ledgerline.session import run_concurrently
 from ledgerline.sources.catalog import ensure_namespaces, publish_marts, save_tables
 from ledgerline.sources.files import append_audit_log, write_csv
@@ -54,7 +55,7 @@ def build_kpi_marts(spark: SparkSession, source_dir: str, root: str, run_ts: str
     }
     save_tables(spark, facts, "warehouse", root)
 
-    items = model.order_item_cents(clean["order_lines"], clean["products"])
+    items = items_from_fact(spark.table("warehouse.fact_order_items"))
     built = {
         "monthly_revenue": marts.monthly_revenue(clean["shop_orders"]),
         "monthly_margin": marts.monthly_margin(items, clean["shop_orders"]),

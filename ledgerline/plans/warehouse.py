@@ -109,9 +109,14 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, source_dir, os.path.join(layer_root(spark, source_dir), "warehouse"))
 
 
+def export_executive_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the four views of the warehouse as it stands, as headered CSV files."""
+    views = executive_views(spark)
+    return export_views({file_name: views[view] for file_name, view in VIEW_FILES.items()}, folder)
+
+
 def exec_view_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, then export the four views as headered CSV files."""
+    """Build the warehouse, then export its executive views."""
     root = os.path.join(layer_root(spark, source_dir), "warehouse")
-    build_warehouse(spark, source_dir, root).collect()
-    views = {file_name: spark.table(view) for file_name, view in VIEW_FILES.items()}
-    return export_views(views, os.path.join(root, "exports"))
+    build_warehouse(spark, source_dir, root)
+    return export_executive_views(spark, os.path.join(root, "exports"))
