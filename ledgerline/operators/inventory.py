@@ -32,3 +32,31 @@ def daily_stock_balance(movements: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("warehouse_id", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("balance", F.sum("net_change").over(w)).orderBy("warehouse_id", "product_id", "day")
+
+
+def stock_position(counts: DataFrame, movements: DataFrame) -> DataFrame:
+    """Latest stock count per warehouse and product, brought up to date with later days' movements.
+
+    ``counts`` has one row per ``warehouse_id``, ``product_id`` and
+    ``snapshot_date`` with ``on_hand_qty``, ``allocated_qty`` and
+    ``reorder_point``. What is available beyond the allocated stock has to be
+    reordered at or below the reorder point. Movements meet their count as one
+    row per day.
+    """
+    pair = ["warehouse_id", "product_id"]
+    measures = ["on_hand_qty", "allocated_qty", "reorder_point"]
+    latest = counts.groupBy(*pair).agg(
+        F.max("snapshot_date").alias("snapshot_date"), F.max_by(F.struct(*measures), "snapshot_date").alias("last")
+    )
+    daily = signed_movements(movements).groupBy(*pair, F.to_date("movement_ts").alias("day")).agg(F.sum("qty_delta").alias("net"))
+    later = latest.select(*pair, "snapshot_date").join(daily, pair).where("day > snapshot_date")
+    moved = later.groupBy(*pair).agg(F.sum("net").alias("moved"))
+    on_hand = F.col("last.on_hand_qty") + F.coalesce("moved", F.lit(0))
+    available = on_hand - F.col("last.allocated_qty")
+    return latest.join(moved, pair, "left").select(
+        *pair,
+        "snapshot_date",
+        on_hand.alias("on_hand"),
+        available.alias("available"),
+        (available <= F.col("last.reorder_point")).alias("needs_reorder"),
+    )

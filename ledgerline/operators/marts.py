@@ -449,15 +449,16 @@ def order_totals(lines: DataFrame, rates: DataFrame) -> DataFrame:
     quantity × price; the subtotal sums line totals; the discount applies to
     the subtotal, tax to the discounted amount, and shipping is added last.
     Amounts are rounded half up to cents at each step, in exact decimals.
+    Every order in ``rates`` gets a row; without lines its subtotal is 0.
     """
     money = "decimal(18,2)"
     line_total = F.round(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast("decimal(18,4)"), 2)
     subtotals = lines.groupBy("order_id").agg(F.sum(line_total.cast(money)).alias("_sub"))
-    joined = subtotals.join(rates, "order_id")
-    sub = F.col("_sub")
-    discount = F.round(sub * F.col("discount_rate").cast("decimal(9,6)"), 2)
+    joined = rates.join(subtotals, "order_id", "left")
+    sub = F.coalesce("_sub", F.lit(0)).cast(money)
+    discount = F.round(sub * F.col("discount_rate").cast("decimal(15,6)"), 2)
     taxed_base = sub - discount
-    tax = F.round(taxed_base * F.col("tax_rate").cast("decimal(9,6)"), 2)
+    tax = F.round(taxed_base * F.col("tax_rate").cast("decimal(15,6)"), 2)
     shipping = F.round(F.col("shipping_fee").cast("decimal(18,4)"), 2)
     return joined.select(
         "order_id",

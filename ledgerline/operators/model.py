@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import date_key, hours_between
+from ledgerline.functions.dates import as_date, date_key, hours_between
 from ledgerline.functions.money import cents, cents_to_amount
 
 #: Business period covered by the calendar dimension.
@@ -44,6 +44,11 @@ def calendar(spark: SparkSession, start: dt.date = PERIOD_START, end: dt.date =
     )
 
 
+def supplied_calendar(days: DataFrame) -> DataFrame:
+    """Date dimension from a calendar table: each of its rows, with ``date`` as a date."""
+    return days.withColumn("date", as_date("date", days.schema["date"].dataType))
+
+
 def calendar_days(start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> int:
     return (end - start).days + 1
 
