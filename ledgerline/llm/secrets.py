@@ -39,8 +39,8 @@ BASE_KINDS = (
 CANDIDATE = SpanKind(
     "random", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", 16
 )
-#: Labelled strings of each sort that the models are fitted on, at most.
-TRAINING_STRINGS = 50_000
+#: Texts that give labelled strings to fit the models on, at most.
+TRAINING_DOCUMENTS = 10_000
 #: Weight of a character's own frequency against that of its pairs, in pairs.
 PRIOR = 5.0
 #: Mean log-likelihood ratio per character pair from which a string is a secret.
@@ -100,18 +100,32 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     return [round(log_share(True, p) - log_share(False, p), 4) for p in range(128 * 128)]
 
 
-def labelled_strings(docs: DataFrame, most: int = TRAINING_STRINGS) -> DataFrame:
-    """Values of fixed-form secrets, and ordinary long words and names, from the texts themselves."""
-    share = F.pmod(F.xxhash64("text"), F.lit(16)) == 0
-    values = F.concat(
-        F.regexp_extract_all("text", F.lit(BASE_KINDS[0].pattern), F.lit(2)),
-        F.regexp_extract_all("text", F.lit(BASE_KINDS[1].pattern), F.lit(0)),
-        F.regexp_extract_all("text", F.lit(BASE_KINDS[2].pattern), F.lit(0)),
-    )
-    words = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]+(?:[_-][A-Za-z0-9]+)*)\b"), F.lit(1))
-    secret = docs.select(F.explode(values).alias("value")).where("length(value) >= 12").limit(most).withColumn("secret", F.lit(True))
-    plain = docs.where(share).select(F.explode(words).alias("value")).where("length(value) >= 6").limit(most).withColumn("secret", F.lit(False))
-    return secret.union(plain)
+def labelled_strings(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Random and ordinary strings (``value``, ``secret``) from at most about ``max_documents`` texts.
+
+    Random are the values of fixed-form secrets and, for each text, its digest
+    in two notations. Ordinary are the text's phrases written as names are:
+    with hyphens, underscores, slashes or capitals, some with a number behind;
+    and a point in time.
+    """
+    share = min(1.0, max_documents / max(1, docs.count()))
+    number = F.xxhash64("doc_id", "text")
+    chosen = docs.where("text is not null").where(F.pmod(number, F.lit(1 << 30)) < int(share * (1 << 30)))
+    fixed = [F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(kind.group)) for kind in BASE_KINDS]
+    digest = F.sha2("text", 256)
+    drawn = F.array(digest, F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))
+
+    def name(phrase: Column, i: Column) -> Column:
+        sign = F.element_at(F.array(*map(F.lit, ("-", "_", "/", ""))), (i % 4 + 1).cast("int"))
+        cased = F.when(sign == "", F.initcap(phrase)).when(i % 5 == 0, F.upper(phrase)).otherwise(phrase)
+        written = F.replace(cased, F.lit(" "), sign)
+        return F.when(i % 3 == 0, F.concat(written, sign, F.pmod(F.hash(phrase), F.lit(3000)))).otherwise(written)
+
+    phrases = F.regexp_extract_all("text", F.lit(r"[A-Za-z]{2,}(?: [A-Za-z0-9]+){1,4}"), F.lit(0))
+    time = F.date_format(F.timestamp_seconds(F.pmod(number, F.lit(1 << 31))), "yyyy-MM-dd'T'HH-mm-ss")
+    secret = F.transform(F.concat(*fixed, drawn), lambda v: F.struct(v.alias("value"), F.lit(True).alias("secret")))
+    plain = F.transform(F.concat(F.transform(phrases, name), F.array(time)), lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret")))
+    return chosen.select(F.inline(F.concat(secret, plain))).where("length(value) >= 12")
 
 
 def joined(spans: Column) -> Column:

@@ -197,6 +197,20 @@ def test_secrets(spark, docs):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_random_strings_are_told_from_names(spark, data_root, nothing):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    samples = secrets.labelled_strings(table)
+    rng = random.Random(4)  # made-up keys, only for this test
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(200)]
+    names = ["configuration_of_tables_v2", "https-example-com-2024-report", "2024-01-01T00-00-00", "HTTP_RESPONSE_CODE_404",
+             "getElementByIdentifier2", "en/articles/2024/01/how-to-cook-rice", "product-4711-blue-cotton-shirt"]
+    rows = spark.createDataFrame(list(enumerate(keys + names)), SCHEMA)
+    found = {r[0] for r in secrets.find_secrets(rows, samples).where("size(spans) > 0").select("doc_id").collect()}
+    assert len(found & set(range(200))) >= 195 and len(found - set(range(200))) <= 1
+    assert secrets.find_secrets(nothing).count() == 0
+
+
 def test_url_rules(spark):
     rules = [url_rules.UrlRule("block", "net", "/"), url_rules.UrlRule("allow", "example.net", "/en/")]
     urls = {"http://WWW.Example.net/en/1?x": ("example.net/en/", "allow"), "https://a.net/de#y": ("net/", "block"),
