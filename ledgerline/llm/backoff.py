@@ -31,6 +31,8 @@ from ledgerline.llm.tables import map_batches, saved
 BLOCK_WORDS = 1_000_000
 GROUP_GRAMS = 1_000_000
 BACKOFF = 0.4
+#: Words of the longest n-grams that scores are taken from.
+ORDER = 3
 
 _BLOCKS = "block long, n_words long, doc_ids binary, lengths binary, vocabulary binary, places binary"
 
@@ -116,7 +118,7 @@ def count_grams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
 
 
 def backoff_scores(
-    docs: DataFrame, order: int = 2, backoff: float = BACKOFF, min_count: int = 2, block_words: int = BLOCK_WORDS
+    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, min_count: int = 2, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """Score every whole text by the n-gram counts of all texts.
 

@@ -57,7 +57,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How usual each document's words and word pairs are in the whole corpus."""
+    """How usual each document's words, word pairs and word triples are in the whole corpus."""
     return backoff_scores(read_table(spark, folder, "documents"))
 
 

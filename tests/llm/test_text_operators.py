@@ -109,11 +109,16 @@ def test_backoff_scores(docs, nothing, texts):
     found = {d: words_of(t) for d, t in texts}
     single = collections.Counter(w for v in found.values() for w in v)
     pairs = collections.Counter(p for v in found.values() for p in zip(v, v[1:]))
+    triples = collections.Counter(p for v in found.values() for p in zip(v, v[1:], v[2:]))
     for r in backoff_scores(docs, block_words=5000).collect():
         v, score = found[r.doc_id], 0.0
         for i, w in enumerate(v):
             often = i and pairs[v[i - 1], w] >= 2
-            score += math.log(pairs[v[i - 1], w] / single[v[i - 1]] if often else (0.4 if i else 1) * single[w] / single.total())
+            share = pairs[v[i - 1], w] / single[v[i - 1]] if often else (0.4 if i else 1) * single[w] / single.total()
+            if i > 1:
+                seen = triples[v[i - 2], v[i - 1], w]
+                share = seen / pairs[v[i - 2], v[i - 1]] if seen >= 2 else 0.4 * share
+            score += math.log(share)
         assert r.n_words == len(v) and r.log_score == pytest.approx(score)
         assert (r.mean_log_score is None) == (not v)
     assert backoff_scores(nothing).count() == 0
