@@ -34,18 +34,23 @@ BACKOFF = 0.4
 #: Words of the longest n-grams that scores are taken from.
 ORDER = 3
 
-_BLOCKS = "block long, n_words long, doc_ids binary, lengths binary, vocabulary binary, places binary"
+_BLOCKS = "block long, n_words long, doc_ids binary, unnamed binary, lengths binary, vocabulary binary, places binary"
 
 
 def pack_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Whole documents as blocks of word hashes: a vocabulary and each word's place in it."""
+    """Whole documents as blocks of word hashes: a vocabulary and each word's place in it.
 
-    def block(at: int, ids: list[np.ndarray], found: list[np.ndarray], lengths: list[np.ndarray]) -> pa.RecordBatch:
+    ``unnamed`` marks the documents whose id is null; ``doc_ids`` has 0 for them.
+    """
+
+    def block(at: int, ids: list[pa.Array], found: list[np.ndarray], lengths: list[np.ndarray]) -> pa.RecordBatch:
         vocabulary, places, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
         ranked = np.argsort(-counts, kind="stable")  # frequent words get small numbers
         rank = np.empty(len(ranked), np.uint32)
         rank[ranked] = np.arange(len(ranked), dtype=np.uint32)
-        row = [TaskContext.get().partitionId() << 32 | at, len(places), np.concatenate(ids).tobytes()]
+        named = pa.concat_arrays(ids)
+        row = [TaskContext.get().partitionId() << 32 | at, len(places), named.fill_null(0).to_numpy().tobytes()]
+        row += [named.is_null().to_numpy(zero_copy_only=False).tobytes()]
         row += [np.concatenate(lengths).astype(np.int64).tobytes(), vocabulary[ranked].tobytes(), to_planes(rank[places])]
         return pa.RecordBatch.from_pylist([dict(zip(names, row))])
 
@@ -54,10 +59,9 @@ def pack_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, size, ids, found, lengths = 0, 0, [], [], []
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1)):
                 hashes, bounds = words(part)
-                ids.append(doc_ids[part.first : part.first + len(part)])
+                ids.append(batch.column(0).slice(part.first, len(part)))
                 found.append(hashes)
                 lengths.append(np.diff(bounds))
                 size += len(hashes)
@@ -152,7 +156,7 @@ def backoff_scores(
         of = np.repeat(np.arange(len(lengths)), lengths)
         sums = np.bincount(of, np.log(score), len(lengths))
         means = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
-        ids = np.frombuffer(row["doc_ids"], np.int64)
+        ids = pa.array(np.frombuffer(row["doc_ids"], np.int64), mask=np.frombuffer(row["unnamed"], bool))
         return pa.table({"doc_id": ids, "n_words": lengths, "log_score": sums, "mean_log_score": means})
 
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(

@@ -124,6 +124,11 @@ def test_backoff_scores(docs, nothing, texts):
     assert backoff_scores(nothing).count() == 0
 
 
+def test_scores_keep_their_ids_next_to_a_null_id(spark):
+    rows = spark.createDataFrame([(1 << 60 | 1, "a b"), (None, "a b c"), (7, "a")], SCHEMA).coalesce(1)
+    assert {r.doc_id: r.n_words for r in backoff_scores(rows).collect()} == {1 << 60 | 1: 2, None: 3, 7: 1}
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash():
     rng = random.Random(3)
     for _ in range(100):
