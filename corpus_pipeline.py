@@ -25,7 +25,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that do not read like those labelled good."""
+    """Leave out documents that do not read like those labelled good, and toxic ones."""
     return _without(docs, classify_quality(docs, read_table(spark, folder, "labels")).where("not selected"))
 
 

@@ -159,13 +159,29 @@ def test_language_of_held_out_texts(spark, docs, data_root):
 
 def test_quality_of_labelled_texts(spark, data_root, docs, nothing):
     table, labels = (spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
-    got = resampling.classify_quality(table, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    got = resampling.classify_quality(table, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1 and toxic = 0"), "doc_id")
     assert got.where("selected = (quality = 1)").count() >= 0.95 * got.count()
     blank = labels.where("false")
     assert resampling.classify_quality(docs, blank).where("selected").count() == docs.count()
     assert resampling.classify_quality(nothing, labels).count() == 0
 
 
+def test_toxic_text_is_left_out_though_well_written(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(300)]
+    rows, labels = [], []
+    for n in range(600):  # invented texts: every fifth insults, every seventh is junk
+        words = rng.choices(vocabulary, k=rng.randint(40, 200))
+        if n % 5 == 0:
+            words[rng.randrange(len(words))] = rng.choice(["blockhead", "dimwit"])
+        rows.append((n, " ".join(w + "#$" for w in words) if n % 7 == 0 else " ".join(words)))
+        labels.append((n, int(n % 7 > 0), int(n % 5 == 0)))
+    labelled = spark.createDataFrame(labels[:400], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.selected for r in resampling.classify_quality(spark.createDataFrame(rows, SCHEMA), labelled).collect()}
+    toxic, clean = ([got[n] for n in range(400, 600) if n % 7 and (n % 5 == 0) == t] for t in (True, False))
+    assert sum(toxic) <= 0.05 * len(toxic) and sum(clean) >= 0.95 * len(clean)
+
+
 def test_kth_largest_with_ties(spark, monkeypatch):
     monkeypatch.setattr(resampling, "DIRECT_ROWS", 10)
     values = [(i, float(i % 7)) for i in range(500)]
