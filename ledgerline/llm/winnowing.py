@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from ledgerline.llm.packed import mix, powers
 from ledgerline.llm.tables import map_batches
 
-GRAM = 24
-WINDOW = 48
+#: Short enough that a text of a few words has several kept hashes.
+GRAM = 6
+WINDOW = 4
 _BASE = 0x2545F4914F6CDD1D
 
 
