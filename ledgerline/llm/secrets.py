@@ -35,9 +35,9 @@ BASE_KINDS = (
     SpanKind("access", r"AKIA[A-Z0-9]{16,}", 20),
     SpanKind("hex", r"[0-9a-f]{24,}", 24),
 )
-#: What the models judge: long strings with both letters and digits.
+#: What the models judge: long strings with a letter, also without digits.
 CANDIDATE = SpanKind(
-    "random", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", 16
+    "random", r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", 16
 )
 #: Texts that give labelled strings to fit the models on, at most.
 TRAINING_DOCUMENTS = 10_000
@@ -104,16 +104,17 @@ def labelled_strings(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -
     """Random and ordinary strings (``value``, ``secret``) from at most about ``max_documents`` texts.
 
     Random are the values of fixed-form secrets and, for each text, its digest
-    in two notations. Ordinary are the text's phrases written as names are:
+    in two notations, one also without its digits and signs. Ordinary are the text's phrases written as names are:
     with hyphens, underscores, slashes or capitals, some with a number behind;
-    and a point in time.
+    its long words; and a point in time.
     """
     share = min(1.0, max_documents / max(1, docs.count()))
     number = F.xxhash64("doc_id", "text")
     chosen = docs.where("text is not null").where(F.pmod(number, F.lit(1 << 30)) < int(share * (1 << 30)))
     fixed = [F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(kind.group)) for kind in BASE_KINDS]
     digest = F.sha2("text", 256)
-    drawn = F.array(digest, F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))
+    mixed = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    drawn = F.array(digest, mixed, F.regexp_replace(mixed, "[^A-Za-z]", ""))
 
     def name(phrase: Column, i: Column) -> Column:
         sign = F.element_at(F.array(*map(F.lit, ("-", "_", "/", ""))), (i % 4 + 1).cast("int"))
@@ -122,9 +123,10 @@ def labelled_strings(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -
         return F.when(i % 3 == 0, F.concat(written, sign, F.pmod(F.hash(phrase), F.lit(3000)))).otherwise(written)
 
     phrases = F.regexp_extract_all("text", F.lit(r"[A-Za-z]{2,}(?: [A-Za-z0-9]+){1,4}"), F.lit(0))
+    long_words = F.regexp_extract_all("text", F.lit(r"[A-Za-z]{12,}"), F.lit(0))
     time = F.date_format(F.timestamp_seconds(F.pmod(number, F.lit(1 << 31))), "yyyy-MM-dd'T'HH-mm-ss")
     secret = F.transform(F.concat(*fixed, drawn), lambda v: F.struct(v.alias("value"), F.lit(True).alias("secret")))
-    plain = F.transform(F.concat(F.transform(phrases, name), F.array(time)), lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret")))
+    plain = F.transform(F.concat(F.transform(phrases, name), long_words, F.array(time)), lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret")))
     return chosen.select(F.inline(F.concat(secret, plain))).where("length(value) >= 12")
 
 
