@@ -24,7 +24,7 @@ from ledgerline.llm.tables import map_batches
 LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 ORDER = 4
-#: Documents that a model is fitted on, at most; chosen by a hash of their text.
+#: Documents that the model of one language is fitted on, at most about; chosen by a hash of their text.
 TRAINING_DOCUMENTS = 12_000
 REMEMBERED_WORDS = 300_000
 
@@ -156,18 +156,17 @@ class LanguageModels:
 def fit_language_models(
     docs: DataFrame, order: int = ORDER, max_documents: int = TRAINING_DOCUMENTS, reject_share: float = 0.001
 ) -> LanguageModels:
-    """Fit one model per value of ``lang`` on a bounded sample of labelled texts.
+    """Fit one model per value of ``lang`` on a bounded sample of its labelled texts.
 
     Rows without ``lang`` or text are not used. Word counts are summed by
     Spark; what reaches the driver is the vocabulary of the sample, bounded by
-    ``max_documents``. ``reject_share`` of the training texts lie beyond the
+    ``max_documents`` for each language. A language with fewer texts keeps them all. ``reject_share`` of the training texts lie beyond the
     level at which a text counts as foreign.
     """
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    total = labelled.count()
-    if total > max_documents:
-        bucket = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-        labelled = labelled.where(bucket < int(max_documents / total * (1 << 40)))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_texts"))
+    bucket = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    labelled = labelled.join(F.broadcast(sizes), "lang").where(bucket < F.lit(max_documents) / F.col("n_texts") * (1 << 40))
     found = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
     counted = labelled.select("lang", found.alias("word")).where("word <> ''").groupBy("lang", "word").count()
     table = counted.toArrow().to_pandas().sort_values(["lang", "word"])
