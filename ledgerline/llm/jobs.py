@@ -7,10 +7,13 @@ page, or one per finding.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, url_rules
+from ledgerline.llm.alignment import align_tokenizers, read_model
 from ledgerline.llm.backoff import backoff_scores
 from ledgerline.llm.contamination import find_passages
 from ledgerline.llm.language import fit_language_models, identify_language
@@ -85,3 +88,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, exactly or with a few edits."""
     return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the word-piece tokenizer in ``$TOKENIZER_DIR`` cut every document."""
+    definition = bpe.read_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return align_tokenizers(read_table(spark, folder, "documents"), definition, read_model(spark))
