@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import byte_alphabet
-from ledgerline.llm.tables import map_batches, saved
+from ledgerline.llm.tables import map_batches, same_plan, saved
 
 #: How the byte-level tokenizer cuts a text into words before it merges bytes.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -217,12 +217,12 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes) -> DataFram
         found.select("same", "same_times", *kept), rate_shared, "same_best long, same_sum long, " + ", ".join(f"{c} {types[c]}" for c in kept)
     )
     links = found.select("row", F.explode(F.arrays_zip("pairs", "pair_times")).alias("link")).select("row", "link.*").withColumnRenamed("pairs", "pair")
-    links = links.join(map_batches(pairs, rate_pairs, "pair long, texts long, best boolean"), "pair")
+    links = links.join(same_plan(map_batches(pairs, rate_pairs, "pair long, texts long, best boolean")), "pair")
     times = F.col("pair_times").cast("long")
     sums = links.groupBy("row").agg(F.sum(F.when(F.col("best"), times).otherwise(0)).alias("pair_best"), F.sum(times * F.col("texts")).alias("pair_sum"))
 
     def total(what: str) -> Column:
         return F.col(f"same_{what}") + F.coalesce(F.col(f"pair_{what}"), F.lit(0))
 
-    out = rated.join(sums, "row", "left")
+    out = rated.join(same_plan(sums), "row", "left")
     return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", total("best").alias("n_best"), total("sum").alias("count_sum"), "groups_sha256")
