@@ -1,8 +1,8 @@
 """The text operators applied to a folder of tables.
 
 Every job takes ``(spark, folder)``, reads ``documents``, ``labels``,
-``benchmark`` or ``pages`` there in full and returns one row per document or
-page, or one per finding.
+``benchmark``, ``pages`` or ``embeddings`` there in full and returns one row per
+document, page or vector, or one per finding.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from ledgerline.llm.contamination import find_passages
 from ledgerline.llm.language import fit_language_models, identify_language
 from ledgerline.llm.line_dedup import drop_repeated_lines
 from ledgerline.llm.parity_join import near_duplicates
+from ledgerline.llm.phrases import collocations
 from ledgerline.llm.resampling import classify_quality
 from ledgerline.llm.secrets import BASE_KINDS, find_secrets, joined
 from ledgerline.llm.tables import read_table
 from ledgerline.llm.url_rules import ALLOW, BLOCK, UrlRule
+from ledgerline.llm.vectors import near_vectors
 
 #: Sections of sites that are wanted or not.
 SITE_RULES = [
@@ -94,3 +96,13 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the byte-level and the word-piece tokenizer in ``$TOKENIZER_DIR`` cut every document."""
     definition = bpe.read_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return align_tokenizers(read_table(spark, folder, "documents"), definition, read_model(spark))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embedding vectors with a cosine of 0.9 or more."""
+    return near_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most above chance."""
+    return collocations(read_table(spark, folder, "documents"), min_count=100, top=2000)
