@@ -15,6 +15,8 @@ any part of a phrase is a part of its key.
 
 from __future__ import annotations
 
+import functools
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -76,8 +78,13 @@ def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def filter_of(keys: DataFrame) -> np.ndarray:
-    """A filter that lets the phrases in ``key`` through."""
+@functools.lru_cache(maxsize=6)
+def unpacked(bits: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bits), np.uint8)
+
+
+def filter_of(keys: DataFrame) -> bytes:
+    """A filter that lets the phrases in ``key`` through, packed: one that lets few through is small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +102,7 @@ def filter_of(keys: DataFrame) -> np.ndarray:
     found = map_batches(keys.select("key"), run, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     filled = np.zeros(1 << FILTER_BITS - 6, np.int64)
     filled[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return filled.view(np.uint8)
+    return zlib.compress(filled.tobytes(), 1)
 
 
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
@@ -122,17 +129,22 @@ class Counts:
         self.size += len(at)
 
     def summed(self) -> pa.RecordBatch:
-        """One row for each phrase; a neighbour's code only if all its occurrences share it."""
+        """One row for each phrase; a neighbour's code only if all its occurrences share it.
+
+        Phrases with the same first word follow each other, as such rows compress better.
+        """
         hashes, words, *around = map(np.concatenate, zip(*self.found))
         order = np.argsort(hashes, kind="stable")
         starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
-        keys = np.ascontiguousarray(words[order[starts]])
+        keys = words[order[starts]]
+        sequence = np.argsort(keys[:, 0], kind="stable")
+        keys = np.ascontiguousarray(keys[sequence])
         offsets = np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1] * 8
         shared = []
         for codes in around:
             least, most = (f.reduceat(codes[order], starts) for f in (np.minimum, np.maximum))
-            shared.append(pa.array(np.where(least == most, least, 0), pa.int32()))
-        counts = np.diff(starts, append=len(hashes))
+            shared.append(pa.array(np.where(least == most, least, 0)[sequence], pa.int32()))
+        counts = np.diff(starts, append=len(hashes))[sequence]
         key = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
         return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(starts)), key, pa.array(counts), *shared], ["lang", "key", "a", "before", "after"])
 
@@ -152,8 +164,9 @@ def _counted(docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int,
                     counts = {}
         yield from (one.summed() for one in counts.values())
 
-    found = map_batches(docs, run, "lang string, key binary, a long, before int, after int").groupBy("lang", "key")
-    found = found.agg(F.sum("a").alias("a"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after") for f in (F.min, F.max)])
+    # The tasks have summed their phrases, so the rows go straight to where they are added up.
+    found = map_batches(docs, run, "lang string, key binary, a long, before int, after int").repartition("lang", "key")
+    found = found.groupBy("lang", "key").agg(F.sum("a").alias("a"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after") for f in (F.min, F.max)])
     held = " or ".join(f"(min_{c} = max_{c} and min_{c} <> 0)" for c in ("before", "after"))
     return found.select("lang", "key", "a", F.expr(f"length(key) < {8 * MAX_WORDS} and ({held})").alias("held"))
 
@@ -162,12 +175,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _counted(docs, lambda words: [(1, np.arange(len(words.hashes)), words.hashes)])
 
 
-def count_phrases(docs: DataFrame, opened: np.ndarray, frequent: np.ndarray, wanted: np.ndarray) -> DataFrame:
+def count_phrases(docs: DataFrame, opened: bytes, frequent: bytes, wanted: bytes) -> DataFrame:
     """Count the phrases that lengthen an opened one by a frequent word, and the wanted ones."""
     filters = docs.sparkSession.sparkContext.broadcast((opened, frequent, wanted))
 
     def phrases_of(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        opened, frequent, wanted = filters.value
+        opened, frequent, wanted = map(unpacked, filters.value)
         hashes = shorter = words.hashes
         usual = has(frequent, words.hashes)
         for n in range(2, MAX_WORDS + 1):
@@ -196,7 +209,7 @@ def spelled(docs: DataFrame, keys: DataFrame) -> DataFrame:
                 for n in range(2, MAX_WORDS + 1):
                     size = max(0, len(words.hashes) - n + 1)
                     hashes = lengthened(hashes[:size], words.hashes[n - 1 :])
-                    at = np.flatnonzero((words.piece[n - 1 :] == words.piece[:size]) & has(chosen.value, hashes))
+                    at = np.flatnonzero((words.piece[n - 1 :] == words.piece[:size]) & has(unpacked(chosen.value), hashes))
                     found, first = np.unique(hashes[at], return_index=True)
                     for h, i in zip(found.tolist(), at[first].tolist()):
                         if h not in known[lang]:
