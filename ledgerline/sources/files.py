@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import as_date
 from ledgerline.session import run_concurrently
-from ledgerline.sources.tables import SOURCE_FILE, SOURCE_POS
+from ledgerline.sources.tables import SOURCE_FILE, SOURCE_POS, path_exists
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -50,28 +51,35 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+#: Fields that stand for a missing value, beside the empty one.
+MISSING_MARKS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_MARKS) -> DataFrame:
     """Headered CSV read with every column as text, plus its input order.
 
-    CSV has no row position, so ``_src_pos`` is the pair (byte offset of the
-    split, an id that grows within each task); with the file path it
-    reproduces file order across any number of splits.
+    A field that is empty or one of ``missing`` is NULL; blanks, leading zeros
+    and line breaks within quotes stay. As a line break may be part of a field,
+    each file is read by one task: large tables should come as a folder of
+    several files. CSV has no row position, so ``_src_pos`` is an id that grows
+    within each task; with the file path it gives the order of the rows.
     """
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .csv(path)
     )
-    return df.withColumns(
-        {
-            SOURCE_FILE: F.col("_metadata.file_path"),
-            SOURCE_POS: F.struct(
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-            ),
-        }
+    marks = ["", *missing]
+    return df.select(
+        *[F.when(~F.col(f"`{c}`").isin(marks), F.col(f"`{c}`")).alias(c) for c in df.columns],
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.monotonically_increasing_id().alias(SOURCE_POS),
     )
 
 
@@ -81,8 +89,6 @@ def read_csv_sources(spark: SparkSession, input_dir: str, names: list[str]) -> d
     A missing file is an error naming every missing table; nothing is read
     until all are present.
     """
-    from ledgerline.sources.tables import path_exists
-
     paths = {name: os.path.join(input_dir, f"{name}.csv") for name in names}
     missing = [name for name, p in paths.items() if not path_exists(spark, p)]
     if missing:
@@ -91,11 +97,12 @@ def read_csv_sources(spark: SparkSession, input_dir: str, names: list[str]) -> d
 
 
 def read_csv_inferred(spark: SparkSession, path: str, date_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Headered CSV with inferred column types; listed columns parsed as strict dates."""
-    from ledgerline.functions.dates import parse_iso_date
+    """Headered CSV with inferred column types; listed columns become dates.
 
+    A time of day is dropped, also where Spark took the whole column for points in time.
+    """
     df = spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
-    return df.withColumns({c: parse_iso_date(c) for c in date_columns}) if date_columns else df
+    return df.withColumns({c: as_date(c, df.schema[c].dataType) for c in date_columns}) if date_columns else df
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:

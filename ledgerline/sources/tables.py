@@ -126,10 +126,30 @@ SOURCE_SPECS: dict[str, TableSpec] = {
             f" created_at {TS}, first_response_at {TS}, resolved_at {TS}, sla_hours double, csat_score double",
             ("case_id",),
         ),
+        _spec(
+            "shipment_events",
+            f"shipment_id string, event_ts {TS}, event_type string, event_state string",
+            ("shipment_id", "event_ts", "event_type"),
+        ),
+        _spec(
+            "inventory_movements",
+            f"movement_id string, movement_ts {TS}, warehouse_id string, product_id string,"
+            " movement_type string, quantity bigint",
+            ("movement_id",),
+        ),
+        _spec(
+            "crm_activities",
+            "activity_id string, account_id string, contact_id string, activity_type string, outcome string,"
+            f" activity_ts {TS}, owner_role string",
+            ("activity_id",),
+        ),
     ]
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SPECS)
+#: Tables that log what happened: scans, stock movements, sales activities.
+ACTIVITY_TABLES: tuple[str, ...] = ("shipment_events", "inventory_movements", "crm_activities")
+#: Tables of the reporting jobs: master data and transactions.
+SOURCE_TABLES: tuple[str, ...] = tuple(n for n in SOURCE_SPECS if n not in ACTIVITY_TABLES)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,12 +1,15 @@
 """Raw CSV extracts: read as text with input order, then typed and deduplicated."""
 
+import csv
 import datetime as dt
 import decimal
 
 import pytest
 
 from ledgerline.operators import cleaning, marts
-from ledgerline.sources.files import read_csv_inferred, read_csv_sources
+from ledgerline.plans.csv_silver import build_silver_from_csv
+from ledgerline.sources.files import MISSING_MARKS, read_csv_inferred, read_csv_sources, read_csv_text
+from ledgerline.sources.tables import SOURCE_SPECS
 
 
 def test_csv_extract_to_silver(spark, tmp_path):
@@ -34,6 +37,41 @@ def test_inferred_csv_with_dates(spark, tmp_path):
     assert [(r.month, r.total) for r in rows] == [(dt.date(2024, 1, 1), 1.5), (None, 2.0)]
 
 
+def test_inferred_dates_with_a_time_of_day(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("day,total\n2024-01-01T10:00:00,1\n2024-01-02T23:59:59,2\n")
+    rows = read_csv_inferred(spark, str(tmp_path / "t.csv"), ("day",)).collect()
+    assert [r.day for r in rows] == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+
+
+def test_missing_marks_and_line_breaks(spark, tmp_path):
+    # Made-up names: one with a line break, quotes, a comma and blanks, then one for each missing-value mark.
+    name = ' Ann "A"\r\nLee,\nJr. '
+    marks = ["", *MISSING_MARKS]
+    with open(tmp_path / "t.csv", "w", newline="") as f:
+        out = csv.writer(f, lineterminator="\n")
+        out.writerows([["id", "name"], ["007", name], *[[f"{i:03}", m] for i, m in enumerate(marks, 100)], ["200", "none"], ["201", " NA"]])
+    rows = read_csv_text(spark, str(tmp_path / "t.csv")).orderBy("_src_file", "_src_pos").collect()
+    assert [r.id for r in rows] == ["007", *[f"{i:03}" for i in range(100, 100 + len(marks))], "200", "201"]
+    assert [r.name for r in rows] == [name, *[None] * len(marks), "none", " NA"]
+
+
+def test_csv_folder_becomes_silver(spark, tmp_path):
+    for spec in SOURCE_SPECS.values():
+        (tmp_path / f"{spec.name}.csv").write_text(",".join(spec.column_names) + "\n")
+    # Made-up stock movements: one sent twice, one without a quantity.
+    with open(tmp_path / "inventory_movements.csv", "a") as f:
+        f.write("IM1,2024-01-05T10:00:00,W001,P1,RECEIPT,5\nIM2,2024-01-05T10:00:00,W001,P1,SHIP,N/A\nIM1,2024-01-05T10:00:00,W001,P1,RECEIPT,6\n")
+    silver = tmp_path / "silver"
+    for _ in range(2):  # the second run replaces the first one's tables
+        report = {r.table_name: tuple(r)[1:] for r in build_silver_from_csv(spark, str(tmp_path), str(silver)).collect()}
+    assert report.pop("inventory_movements") == (3, 2, 1) and set(report.values()) == {(0, 0, 0)} and len(report) == 14
+    rows = spark.read.parquet(str(silver / "inventory_movements")).orderBy("movement_id").collect()
+    assert [(r.movement_ts, r.quantity) for r in rows] == [(dt.datetime(2024, 1, 5, 10), 5), (dt.datetime(2024, 1, 5, 10), None)]
+    (tmp_path / "payments.csv").rename(tmp_path / "other.csv")
+    with pytest.raises(FileNotFoundError, match="payments"):
+        build_silver_from_csv(spark, str(tmp_path), str(silver))
+
+
 def test_order_totals_round_each_step(spark):
     lines = spark.createDataFrame([("O1", 3, 19.99), ("O1", 1, 5.005), ("O2", 2, 1.0)],
                                   "order_id string, quantity long, unit_price double")
