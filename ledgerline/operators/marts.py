@@ -251,6 +251,34 @@ def revenue_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ).orderBy("month", F.asc_nulls_last("segment"))
 
 
+def revenue_cube(orders: DataFrame, customers: DataFrame, geo: DataFrame) -> DataFrame:
+    """Revenue, orders and customers per month, region and segment, with all subtotals.
+
+    A row that sums over a column has NULL there and ``all_<column>s`` true; an
+    unknown region or segment is NULL with false. A customer has one region and
+    one segment, so customers add up over these but not over months. They are
+    counted from one row per customer and month and one per customer, without
+    keeping sets of ids.
+    """
+    monthly = _orders_per_customer_month(orders).withColumn("all_months", F.lit(False))
+    ever = monthly.groupBy("customer_id").agg(F.sum("rev_cents").alias("rev_cents"), F.sum("orders").alias("orders"))
+    ever = ever.withColumns({"month": F.lit(None).cast("date"), "all_months": F.lit(True)})
+    places = customers.select("customer_id", "geo_id", "segment").join(geo.select("geo_id", "region"), "geo_id", "left")
+    rows = monthly.unionByName(ever).join(places, "customer_id", "left")
+    sets = [["month", "all_months", *more] for more in (["region", "segment"], ["region"], ["segment"], [])]
+    cube = rows.groupingSets([[F.col(c) for c in s] for s in sets], "month", "all_months", "region", "segment").agg(
+        F.grouping("region").cast("boolean").alias("all_regions"),
+        F.grouping("segment").cast("boolean").alias("all_segments"),
+        F.coalesce(F.sum("rev_cents"), F.lit(0)).alias("rev_cents"),
+        F.sum("orders").alias("orders"),
+        F.count("customer_id").alias("customers"),
+    )
+    return cube.select(
+        "month", "region", "segment", "all_months", "all_regions", "all_segments",
+        cents_to_amount("rev_cents").alias("revenue"), "orders", "customers",
+    )
+
+
 def warehouse_performance(orders: DataFrame, shipments_fact: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Per warehouse of revenue orders: orders, revenue, shipments, on-time share."""
     rev = revenue_orders(orders).select("order_id", "warehouse_id", "total_cents")

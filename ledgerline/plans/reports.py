@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import crm, marts, model, sketches, summaries, support, trends
+from ledgerline.operators.baskets import product_pairs
 from ledgerline.operators.insights import executive_insights as _insights
+from ledgerline.operators.touches import credit_touches
 from ledgerline.plans.inputs import Sources
 
 # ------------------------------------------------------------------ facts
@@ -111,6 +113,25 @@ def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.revenue_by_segment(s.orders, s.silver("customers"))
 
 
+def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by month, region and segment with all subtotals, for pivot tables."""
+    s = Sources(spark, source_dir)
+    return marts.revenue_cube(s.orders, s.silver("customers"), s.silver("geo_areas"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every two products sold in the same order, to place and recommend them together."""
+    s = Sources(spark, source_dir)
+    return product_pairs(s.silver("order_lines").join(marts.revenue_orders(s.orders).select("order_id"), "order_id", "left_semi"))
+
+
+def won_amount_by_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Won amounts credited to the sales activities before the close, per type of activity."""
+    s = Sources(spark, source_dir)
+    won = s.silver("crm_opportunities").where("stage = 'Closed Won' and close_date is not null and amount is not null")
+    return credit_touches(won, s.silver("crm_activities"))
+
+
 def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return marts.warehouse_performance(

@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-from ledgerline.sources.tables import SOURCE_TABLES
+from ledgerline.sources.tables import SOURCE_SPECS
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET threads TO 1")
-    for name in SOURCE_TABLES:
+    for name in [*SOURCE_SPECS, "events"]:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
