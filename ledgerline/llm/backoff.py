@@ -6,11 +6,11 @@ words before it; if the n-gram is rarer than ``min_count``, a fixed factor
 times the score with one word less. A document's score is the mean of the
 logarithms.
 
-Documents are first packed into blocks of words. A block sends each of its
-n-grams once, with a count, to the partition that the n-gram's hash belongs
-to; the partitions add up the counts of all blocks and send them back, and
-each block scores its documents. So a word that is everywhere travels once
-for each block, not once for each occurrence.
+Every n-gram of the texts is a row, partitioned by the n-gram's hash. Summing
+these rows gives the count table, which is joined back to them, and the counts
+of a document's n-grams make up its score. Documents are packed into blocks of
+words first, whose rows are summed already: a word that is everywhere is one
+row for each block, not one for each occurrence.
 """
 
 from __future__ import annotations
@@ -19,17 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import chained, cut_by_range, from_planes, pack_sorted, text_slices, to_planes, unpack_sorted, words
-from ledgerline.llm.tables import map_batches, saved
+from ledgerline.llm.packed import chained, from_planes, text_slices, to_planes, words
+from ledgerline.llm.tables import map_batches, same_plan, saved
 
-#: Words of one block (a longer document is a block of its own), and distinct
-#: n-grams per block summed in one group.
+#: Words of one block; a longer document is a block of its own.
 BLOCK_WORDS = 1_000_000
-GROUP_GRAMS = 1_000_000
 BACKOFF = 0.4
 #: Words of the longest n-grams that scores are taken from.
 ORDER = 3
@@ -87,38 +86,31 @@ def _words_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return vocabulary[from_planes(row["places"], np.uint32)], np.frombuffer(row["lengths"], np.int64)
 
 
-def count_grams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
-    """Corpus counts of each block's distinct n-grams, in pieces by hash range.
+def explode_grams(blocks: DataFrame, order: int) -> DataFrame:
+    """A row for every n-gram of a block: ``block``, ``n``, ``gram`` (its hash) and how many ``times`` it occurs there."""
 
-    Returns ``block``, ``level`` (n), ``part`` and ``totals``, in the order of
-    the block's sorted distinct n-grams.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 hashes, lengths = _words_of(row)
                 for n in range(1, order + 1):
-                    grams, counts = np.unique(block_grams(hashes, lengths, n)[0], return_counts=True)
-                    cuts = list(cut_by_range(grams, parts))
-                    yield pa.RecordBatch.from_pydict({
-                        "block": pa.array([row["block"]] * len(cuts), pa.int64()),
-                        "level": pa.array([n] * len(cuts), pa.int32()),
-                        "part": pa.array([p for p, _, _ in cuts], pa.int32()),
-                        "grams": pa.array([pack_sorted(grams[a:b]) for _, a, b in cuts], pa.binary()),
-                        "counts": pa.array([to_planes(counts[a:b]) for _, a, b in cuts], pa.binary()),
-                    })
-
-    def add(table: pa.Table) -> pa.Table:
-        rows = [unpack_sorted(g) for g in table["grams"].to_pylist()]
-        counts = np.concatenate([from_planes(c, np.int64) for c in table["counts"].to_pylist()])
-        _, inverse = np.unique(np.concatenate(rows), return_inverse=True)
-        totals = np.bincount(inverse, counts).astype(np.int64)[inverse]
-        pieces = np.split(totals, np.cumsum([len(r) for r in rows])[:-1])
-        return table.select(["block", "level", "part"]).append_column("totals", pa.array(map(to_planes, pieces), pa.binary()))
-
-    sent = map_batches(blocks, send, "block long, level int, part int, grams binary, counts binary")
-    return sent.groupBy("level", "part").applyInArrow(add, "block long, level int, part int, totals binary")
+                    grams, times = np.unique(block_grams(hashes, lengths, n)[0], return_counts=True)
+                    columns = [np.full(len(grams), row["block"]), np.full(len(grams), n, np.int32), grams.view(np.int64), times.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "n", "gram", "times"])
+
+    return map_batches(blocks, run, "block long, n int, gram long, times int")
+
+
+def join_counts(grams: DataFrame, min_count: int) -> DataFrame:
+    """The n-grams of each block with their count in the whole corpus (``total``).
+
+    Longer n-grams rarer than ``min_count`` are left out, as no score uses their count.
+    """
+    placed = grams.repartition("gram", "n")
+    # Both sides of the join use every column, so Spark shuffles the rows once for both.
+    counts = placed.groupBy("gram", "n").agg(F.sum("times").alias("total"), F.count("block").alias("blocks"))
+    counts = counts.where((F.col("n") == 1) | (F.col("total") >= min_count)).where("blocks > 0")
+    return placed.join(same_plan(counts), ["gram", "n"]).select("block", "n", "gram", "times", "total")
 
 
 def backoff_scores(
@@ -133,25 +125,26 @@ def backoff_scores(
     """
     blocks = saved(pack_blocks(docs, block_words), "backoff-blocks")
     total = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    totals = count_grams(blocks, order, max(16, -(-total // GROUP_GRAMS)))
+    counted = join_counts(explode_grams(blocks, order), min_count)
 
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         hashes, lengths = _words_of(row)
-        pieces = sorted(counted.to_pylist(), key=lambda r: (r["level"], r["part"]))
-        score, before = np.zeros(len(hashes)), None
+        score, before = np.zeros(len(hashes)), np.zeros(len(hashes))
         for n in range(1, order + 1):
             grams, ends = block_grams(hashes, lengths, n)
-            found = [from_planes(r["totals"], np.int64) for r in pieces if r["level"] == n]
-            if not len(grams):
+            found = counted.filter(pc.equal(counted["n"], n)).sort_by("gram")
+            known, totals = found["gram"].to_numpy(), found["total"].to_numpy()
+            if not len(known):
                 break
+            at = np.minimum(np.searchsorted(known, grams.view(np.int64)), len(known) - 1)
             seen = np.zeros(len(hashes))
-            seen[ends] = np.concatenate(found)[np.unique(grams, return_inverse=True)[1]]
+            seen[ends] = np.where(known[at] == grams.view(np.int64), totals[at], 0)
             if n == 1:
                 score = seen / total
             else:
-                enough = seen[ends] >= min_count
-                score[ends] = np.where(enough, seen[ends] / before[ends - 1], backoff * score[ends])
+                enough = seen[ends] > 0
+                score[ends] = np.where(enough, seen[ends] / np.maximum(before[ends - 1], 1), backoff * score[ends])
             before = seen
         of = np.repeat(np.arange(len(lengths)), lengths)
         sums = np.bincount(of, np.log(score), len(lengths))
@@ -159,6 +152,6 @@ def backoff_scores(
         ids = pa.array(np.frombuffer(row["doc_ids"], np.int64), mask=np.frombuffer(row["unnamed"], bool))
         return pa.table({"doc_id": ids, "n_words": lengths, "log_score": sums, "mean_log_score": means})
 
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, log_score double, mean_log_score double"
     )
