@@ -15,7 +15,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,26 +46,20 @@ PRIOR = 5.0
 #: Mean log-likelihood ratio per character pair from which a string is a secret.
 MIN_RATIO = 0.5
 
-_SPAN = "struct<start:int,rank:int,stop:int,kind:string>"
+def matches_of(text: Column, kind: SpanKind, rank: int) -> Column:
+    """Leftmost matches that do not overlap: their number ``at``, the length of the text since the last one, and what they hold."""
+    hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit")
+    gaps = F.transform(F.split(text, kind.pattern, -1), F.length).alias("gap")
+    held = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)).alias("held") if kind.group else F.array(F.lit("")).alias("held")
 
+    def match(m: Column, at: Column) -> Column:
+        size = F.length(m["held"] if kind.group else m["hit"])
+        return F.struct(F.lit(rank).alias("rank"), at.alias("at"), m["gap"].alias("gap"), m["hit"].alias("hit"), (size >= kind.least).alias("kept"))
 
-def spans_of(text: Column, kind: SpanKind, rank: int) -> Column:
-    """Leftmost matches that do not overlap, as an array of spans in code points."""
-    pattern = F.lit(kind.pattern)
-    gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    sizes = F.transform(hits, F.length)
-    held = F.transform(F.regexp_extract_all(text, pattern, F.lit(kind.group)), F.length) if kind.group else sizes
+    return F.when(text.rlike(kind.pattern), F.transform(F.arrays_zip(gaps, hits, held), match)).otherwise(F.array().cast(_MATCHES))
 
-    def span(size: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), lambda s, x: s + x)
-        before += F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda s, x: s + x)
-        kept = F.element_at(held, i + 1) >= kind.least
-        return F.struct(before.alias("start"), F.lit(rank).alias("rank"), (before + size).alias("stop"), F.lit(kind.name).alias("kind"), kept.alias("kept"))
 
-    found = F.filter(F.transform(sizes, span), lambda s: s["kept"])
-    found = F.transform(found, lambda s: F.struct(s["start"], s["rank"], s["stop"], s["kind"])).cast(f"array<{_SPAN}>")
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+_MATCHES = "array<struct<rank:int,at:int,gap:int,hit:string,kept:boolean>>"
 
 
 def character_pairs(value: Column) -> Column:
@@ -141,18 +135,39 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_ratio: f
     and random strings that overlap none of them), each an array sorted by
     start, with ``start`` and ``stop`` (exclusive) in code points and ``kind``.
     ``samples`` (``value``, ``secret``) trains the models; by default labelled
-    strings from ``docs``. A null text counts as empty and has no spans.
+    strings from ``docs``. A null text counts as empty and has no spans; repeated rows are
+    searched each; an empty table gives an empty result.
     """
     ratios = F.from_json(F.lit(json.dumps(fit_ratios(labelled_strings(docs) if samples is None else samples))), "array<double>")
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    base = F.array_sort(F.concat(*[spans_of(F.col("text"), kind, rank) for rank, kind in enumerate(BASE_KINDS)]))
-    found = found.select("doc_id", "text", base.alias("base"), spans_of(F.col("text"), CANDIDATE, len(BASE_KINDS)).alias("candidates"))
-
-    def random(s: Column) -> Column:
-        pairs = character_pairs(F.substring(F.col("text"), s["start"] + 1, s["stop"] - s["start"]))
-        ratio = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.element_at(ratios, p + 1))
-        apart = ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-        return apart & (ratio >= min_ratio * F.size(pairs))
-
-    return found.select("doc_id", "base", F.array_sort(F.concat("base", F.filter("candidates", random))).alias("spans"))
+    kinds = (*BASE_KINDS, CANDIDATE)
+    candidate = len(BASE_KINDS)
+    itself = F.array(F.struct(F.lit(-1), F.lit(0), F.lit(0), F.lit(""), F.lit(True))).cast(_MATCHES)  # also a text without matches keeps a row
+    matches = F.concat(itself, *[matches_of(F.col("text"), kind, rank) for rank, kind in enumerate(kinds)])
+    read = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    found = read.select("row", "doc_id", F.inline(matches)).where("hit is not null")
+
+    pairs = character_pairs(F.col("hit"))
+    ratio = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.element_at(ratios, p + 1))
+    found = found.withColumns({
+        "kept": F.col("kept") & ((F.col("rank") < candidate) | (ratio >= min_ratio * F.size(pairs))),
+        "size": F.length("hit"),
+    }).drop("hit").repartition("row")
+
+    # Running sums give the places, one step for each match.
+    so_far = Window.partitionBy("row", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumn("stop", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+    found = found.where("kept").withColumn("start", F.col("stop") - F.col("size"))
+    fixed = F.col("rank").between(0, candidate - 1)
+    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumns({
+        "reached": F.max(F.when(fixed, F.col("stop"))).over(before), "next": F.min(F.when(fixed, F.col("start"))).over(behind)
+    })
+    apart = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.col("next").isNull() | (F.col("next") >= F.col("stop")))
+    names = F.array(*[F.lit(kind.name) for kind in kinds])
+    span = F.struct("start", "rank", "stop", F.get(names, F.col("rank")).alias("kind"))
+    return found.groupBy("row", "doc_id").agg(
+        F.array_sort(F.collect_list(F.when(fixed, span))).alias("base"),
+        F.array_sort(F.collect_list(F.when(fixed | ((F.col("rank") == candidate) & apart), span))).alias("spans"),
+    ).drop("row")
