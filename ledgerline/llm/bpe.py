@@ -25,12 +25,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.tables import map_batches
@@ -66,6 +66,7 @@ class MergeAutomaton:
         self.arcs: dict[tuple[int, int], bool] = {}
         for at, (left, right) in enumerate(merges, 1):
             self._add_gadget(at, vocab[left], vocab[right], vocab[left + right])
+        self.longest_end = max([len(token) - len(WORD_END) for token in vocab if token.endswith(WORD_END)], default=0)
         self.reach: dict[str, int] = {}
         for token in vocab:
             if not token.endswith(WORD_END):
@@ -113,7 +114,7 @@ class MergeAutomaton:
         at, state, size = 0, -1, n
         while True:
             if size == n - at:
-                token = ids.get(word[at:] + WORD_END)
+                token = ids.get(word[at:] + WORD_END) if size <= self.longest_end else None
                 if token is not None and (state < 0 or self.follows(state, token)):
                     path.append(token)
                     return path
@@ -155,9 +156,10 @@ class WordTokenizer:
         self.automaton = MergeAutomaton(model["vocab"], merges)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
+        rules = tokenizers.Tokenizer.from_str(definition)
+        self.normalise, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         pieces = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pieces["pattern"]["Regex"])
-        self.alphabet = byte_alphabet()
         self.known: dict[str, tuple[int, str, str]] = {}
         self.older: dict[str, tuple[int, str, str]] = {}
         self.known_pieces: dict[str, list[int]] = {}
@@ -165,17 +167,20 @@ class WordTokenizer:
     def _encode_piece(self, piece: str) -> list[int]:
         found = self.known_pieces.get(piece)
         if found is None:
-            spelled = piece if piece.isascii() and piece.isprintable() else "".join([self.alphabet[b] for b in piece.encode()])
-            found = self.known_pieces[piece] = self.automaton.encode(spelled)
+            found = self.known_pieces[piece] = self.automaton.encode(piece)
         return found
 
     def _encode_run(self, run: str) -> tuple[int, str, str]:
-        """Token count, ids and labels of a run without white space."""
-        if run.isascii():
-            run = run.lower()
-        else:  # one capital at a time, without the rule for a final sigma
-            run = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-        ids = [i for piece in self.pieces.findall(run) for i in self._encode_piece(piece)]
+        """Token count, ids and labels of a run without white space.
+
+        Letters beyond ASCII follow the tokenizers library's own character
+        tables, which are newer than Python's.
+        """
+        if run.isascii() and run.isprintable():
+            pieces = self.pieces.findall(run.lower())
+        else:
+            pieces = [piece for piece, _ in self.cut(self.normalise(run))]
+        ids = [i for piece in pieces for i in self._encode_piece(piece)]
         labels = self.automaton.labels
         return len(ids), " ".join(map(str, ids)), " ".join([labels[i] for i in ids])
 
