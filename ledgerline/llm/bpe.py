@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
@@ -160,6 +161,7 @@ class WordTokenizer:
         self.normalise, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         pieces = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pieces["pattern"]["Regex"])
+        self.alphabet = byte_alphabet()
         self.known: dict[str, tuple[int, str, str]] = {}
         self.older: dict[str, tuple[int, str, str]] = {}
         self.known_pieces: dict[str, list[int]] = {}
@@ -167,20 +169,25 @@ class WordTokenizer:
     def _encode_piece(self, piece: str) -> list[int]:
         found = self.known_pieces.get(piece)
         if found is None:
-            found = self.known_pieces[piece] = self.automaton.encode(piece)
+            spelled = piece if piece.isascii() else "".join([self.alphabet[b] for b in piece.encode()])
+            found = self.known_pieces[piece] = self.automaton.encode(spelled)
         return found
 
     def _encode_run(self, run: str) -> tuple[int, str, str]:
         """Token count, ids and labels of a run without white space.
 
-        Letters beyond ASCII follow the tokenizers library's own character
-        tables, which are newer than Python's.
+        The character tables of the tokenizers library are newer than Python's,
+        to which new letters are not printable; runs with such ones are left to
+        the library's rules.
         """
-        if run.isascii() and run.isprintable():
-            pieces = self.pieces.findall(run.lower())
+        if not run.isprintable():
+            ids = [i for piece, _ in self.cut(self.normalise(run)) for i in self.automaton.encode(piece)]
         else:
-            pieces = [piece for piece, _ in self.cut(self.normalise(run))]
-        ids = [i for piece in pieces for i in self._encode_piece(piece)]
+            if run.isascii():
+                run = run.lower()
+            else:  # one capital at a time, without the rule for a final sigma
+                run = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
+            ids = [i for piece in self.pieces.findall(run) for i in self._encode_piece(piece)]
         labels = self.automaton.labels
         return len(ids), " ".join(map(str, ids)), " ".join([labels[i] for i in ids])
 
