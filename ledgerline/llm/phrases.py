@@ -119,12 +119,12 @@ class Counts:
         self.lang, self.size = lang, 0
         self.found: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, words: Words, hashes: np.ndarray, at: np.ndarray, n: int) -> None:
-        """Phrases of ``n`` words that begin at ``at``, with a code for the words around them (0: none)."""
+    def add(self, words: Words, hashes: np.ndarray, at: np.ndarray, n: int, asked: np.ndarray | bool) -> None:
+        """Phrases of ``n`` words that begin at ``at``; where ``asked``, with a code for the words around them (0: none)."""
         codes = np.concatenate([[0], (words.hashes & np.uint64(0x7FFFFFFF) | np.uint64(1)).astype(np.int32), [0]])
         pieces = np.concatenate([[-1], words.piece, [-1]])
-        before = np.where(pieces[at] == pieces[at + 1], codes[at], 0)
-        after = np.where(pieces[at + n + 1] == pieces[at + 1], codes[at + n + 1], 0)
+        before = np.where(asked & (pieces[at] == pieces[at + 1]), codes[at], 0)
+        after = np.where(asked & (pieces[at + n + 1] == pieces[at + 1]), codes[at + n + 1], 0)
         self.found.append((hashes, words.hashes[at[:, None] + np.arange(n)], before, after))
         self.size += len(at)
 
@@ -149,16 +149,16 @@ class Counts:
         return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(starts)), key, pa.array(counts), *shared], ["lang", "key", "a", "before", "after"])
 
 
-def _counted(docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int, np.ndarray, np.ndarray]]]) -> DataFrame:
+def _counted(docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray | bool]]]) -> DataFrame:
     """Sum what ``phrases_of(words)`` finds: ``lang``, ``key``, ``a`` and whether it is always part of one longer phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int], Counts] = {}
         for batch in batches:
             for lang, words in by_language(batch):
-                for n, at, hashes in phrases_of(words):
+                for n, at, hashes, asked in phrases_of(words):
                     if len(at):
-                        counts.setdefault((lang, n), Counts(lang)).add(words, hashes, at, n)
+                        counts.setdefault((lang, n), Counts(lang)).add(words, hashes, at, n, asked)
                 if sum(one.size for one in counts.values()) >= COUNTED_AT_ONCE:
                     yield from (one.summed() for one in counts.values())
                     counts = {}
@@ -172,14 +172,18 @@ def _counted(docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int,
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    return _counted(docs, lambda words: [(1, np.arange(len(words.hashes)), words.hashes)])
+    return _counted(docs, lambda words: [(1, np.arange(len(words.hashes)), words.hashes, False)])
 
 
 def count_phrases(docs: DataFrame, opened: bytes, frequent: bytes, wanted: bytes) -> DataFrame:
-    """Count the phrases that lengthen an opened one by a frequent word, and the wanted ones."""
+    """Count the phrases that lengthen an opened one by a frequent word, and the wanted ones.
+
+    Only for wanted phrases ``held`` says whether they are always part of one
+    longer phrase: most phrases turn out rare, and their rows stay small.
+    """
     filters = docs.sparkSession.sparkContext.broadcast((opened, frequent, wanted))
 
-    def phrases_of(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def phrases_of(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         opened, frequent, wanted = map(unpacked, filters.value)
         hashes = shorter = words.hashes
         usual = has(frequent, words.hashes)
@@ -189,8 +193,9 @@ def count_phrases(docs: DataFrame, opened: bytes, frequent: bytes, wanted: bytes
                 return
             hashes = lengthened(hashes[:size], words.hashes[n - 1 :])
             whole = np.flatnonzero((words.piece[n - 1 :] == words.piece[:size]) & usual[n - 1 :] & usual[:size])
-            at = whole[has(opened, shorter[whole]) | has(wanted, hashes[whole])]
-            yield n, at, hashes[at]
+            asked = has(wanted, hashes[whole])
+            picked = asked | has(opened, shorter[whole])
+            yield n, whole[picked], hashes[whole[picked]], asked[picked]
             shorter = hashes
 
     return _counted(docs, phrases_of)
@@ -287,12 +292,17 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000) -> Data
             now = (F.col("bound") >= least) & (F.lit(True) if not above else F.col("bound") < above)
             opened = opened.union(words.where(now).select("lang", "key", "bound"))
         opened = saved(opened.join(floor, "lang", "left").where("floor is null or bound >= floor"), "opened")
-        wanted = saved(scored.select("lang", F.explode("missing").alias("key")).distinct(), "wanted")
+        wanted = scored.select("lang", F.explode("missing").alias("key")).union(phrases.where("held is null").select("lang", "key"))
+        wanted = saved(wanted.distinct(), "wanted")
         if step >= len(OPENED) and opened.isEmpty() and wanted.isEmpty():
             break
         found = count_phrases(docs, filter_of(opened), frequent, filter_of(wanted)).where(F.col("a") >= min_count)
+        found = found.join(wanted.withColumn("asked", F.lit(True)), ["lang", "key"], "left")
+        answered = F.col("asked") | (F.length("key") == 8 * MAX_WORDS)
+        found = saved(found.withColumn("held", F.when(answered, F.col("held"))).drop("asked"), "found-phrases")
         fresh = saved(found.join(phrases, ["lang", "key"], "left_anti"), "new-phrases")
-        phrases = saved(phrases.union(fresh), "phrases")
+        known = phrases.where("held is not null")
+        phrases = saved(known.union(found.join(known, ["lang", "key"], "left_anti")), "phrases")
         scored = saved(score_phrases(phrases, words, totals), "scored")
         step += 1
 
