@@ -54,3 +54,23 @@ def repeat_rate_monthly(orders: DataFrame, within_days: int = 90, guest: str = G
     customers = days.withColumn("again", again).groupBy("month", "customer_id").agg(F.max("again").alias("again"))
     counted = customers.groupBy("month").agg(F.count(F.lit(1)).alias("customers"), F.count_if("again").alias("repeat_customers"))
     return counted.withColumn("repeat_rate", safe_ratio("repeat_customers", "customers")).orderBy("month")
+
+
+def cohort_retention(orders: DataFrame, guest: str = GUEST_CUSTOMER) -> DataFrame:
+    """For each month in which customers first ordered: who of them orders in each later month, and for how much.
+
+    Orders without a customer and those of the ``guest`` account are left out. A
+    customer's orders meet as one row per month, so busy customers need no care.
+    """
+    known = revenue_orders(orders).where(F.col("customer_id") != guest)
+    active = known.groupBy("customer_id", "month").agg(F.sum("total_cents").alias("spent"))
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("active_customers"), F.coalesce(F.sum("spent"), F.lit(0)).alias("spent")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", size).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        safe_ratio("active_customers", "cohort_customers").alias("retention"), cents_to_amount("spent").alias("revenue"),
+    )

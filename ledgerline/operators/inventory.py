@@ -12,6 +12,8 @@ has.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +62,25 @@ def stock_position(counts: DataFrame, movements: DataFrame) -> DataFrame:
         available.alias("available"),
         (available <= F.col("last.reorder_point")).alias("needs_reorder"),
     )
+
+
+def stock_ageing(movements: DataFrame, until: dt.date, old_days: int = 180) -> DataFrame:
+    """Age of the stock on hand at the end of ``until``, per warehouse and product; the oldest units leave first.
+
+    So the units on hand are those that came in last. Quantities that are NULL
+    or below 1 are ignored. A product's movements meet as one row per day.
+    """
+    pair = ["warehouse_id", "product_id"]
+    day, delta = F.to_date("movement_ts"), F.col("qty_delta")
+    counted = signed_movements(movements.where((F.col("quantity") >= 1) & (day <= F.lit(until))))
+    daily = counted.groupBy(*pair, day.alias("day")).agg(
+        F.sum("qty_delta").alias("net"), F.sum(F.when(delta > 0, delta).otherwise(0)).alias("came")
+    )
+    later = Window.partitionBy(*pair).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.withColumns({"on_hand": F.sum("net").over(Window.partitionBy(*pair)), "newer": F.coalesce(F.sum("came").over(later), F.lit(0))})
+    daily = daily.withColumns({"units": F.least("came", F.col("on_hand") - F.col("newer")), "age": F.date_diff(F.lit(until), "day")})
+    return daily.where("units > 0").groupBy(*pair, "on_hand").agg(
+        F.min("day").alias("oldest_day"),
+        (F.sum(F.col("units") * F.col("age")) / F.sum("units")).alias("avg_age_days"),
+        F.sum(F.when(F.col("age") > old_days, F.col("units")).otherwise(0)).alias("old_units"),
+    )

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import customers, scorecard
+from ledgerline.operators.active_customers import add_daily_summaries, customers_of_periods, read_daily_summaries
+from ledgerline.operators.marts import revenue_orders
 from ledgerline.plans.inputs import Sources
+from ledgerline.session import run_folder
 
 
 def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,3 +26,17 @@ def executive_scorecard_monthly(spark: SparkSession, source_dir: str) -> DataFra
     """Headline measures of sales, delivery and support per month."""
     s = Sources(spark, source_dir)
     return scorecard.executive_scorecard(s.orders, s.items, s.silver("order_returns"), s.silver("shipments"), s.silver("support_cases"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers won in each month who order again in later months, and what they spend."""
+    return customers.cohort_retention(Sources(spark, source_dir).orders)
+
+
+def distinct_customers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers over the last week, month, quarter and year for every day, from stored daily summaries."""
+    s = Sources(spark, source_dir)
+    target = run_folder(spark, "daily_customers")
+    add_daily_summaries(revenue_orders(s.orders), target)
+    days = s.calendar.select(s.calendar["date"].alias("day"))
+    return customers_of_periods(read_daily_summaries(spark, target), days)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import cents, cents_to_amount, safe_ratio
 from ledgerline.operators import inventory
 from ledgerline.operators.cleaning import dedup_first
+from ledgerline.operators.marts import revenue_orders
+from ledgerline.operators.model import PERIOD_END
+from ledgerline.operators.paths import order_paths
 from ledgerline.plans.inputs import Sources
 from ledgerline.sources.tables import drop_order, read_source
 
@@ -28,6 +31,17 @@ def daily_stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.daily_stock_balance(movements).select("warehouse_id", "product_id", "day", "net_change", "balance")
 
 
+def stock_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How old the stock on hand is at the end of the business period, per warehouse and product."""
+    return inventory.stock_ageing(stock_movements(spark, source_dir), PERIOD_END)
+
+
+def order_process_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ways orders take from purchase to return, how often, and how long each takes."""
+    s = Sources(spark, source_dir)
+    return order_paths(revenue_orders(s.orders), s.silver("payments"), s.silver("shipments"), s.silver("order_returns"))
+
+
 def payment_to_order_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Succeeded payments of each order against its total; half a cent off counts as a difference."""
     s = Sources(spark, source_dir)

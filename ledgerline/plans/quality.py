@@ -58,6 +58,13 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.failed_critical(quality_report(spark, source_dir))
 
 
+def require_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved quality report; raises ``QualityGateError`` where a critical check failed."""
+    report = quality_report(spark, source_dir)
+    quality.enforce_gate(report)
+    return report
+
+
 def key_duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     tables = {n: drop_order(s.raw(n, ordered=False)) for n in SOURCE_TABLES}

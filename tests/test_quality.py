@@ -1,6 +1,10 @@
+import os
+
 import pytest
 
 from ledgerline.operators import cleaning, quality
+from ledgerline.plans.layers import layer_root
+from ledgerline.plans.quality import require_quality
 from tests.helpers import LINES, ORDERS, PRODUCTS, order, ordered
 
 
@@ -111,3 +115,10 @@ def test_orphans_of_all_relations(spark):
     rows = quality.orphan_rows(tables, {"one": one, "two": two}, relations).collect()
     assert [tuple(r) for r in rows] == [("child.a -> one.k", 3), ("child.b -> two.k", 2), ("one.k -> one.k", 0),
                                         ("none.a -> two.k", 0)]
+
+
+def test_failed_critical_checks_end_the_job_after_the_report_is_saved(spark, sf001):
+    with pytest.raises(quality.QualityGateError, match="critical quality checks failed"):
+        require_quality(spark, sf001)
+    saved = os.path.join(layer_root(spark, sf001), "reports", "data_quality_report")
+    assert spark.read.option("header", True).csv(saved).count() == 7
