@@ -35,7 +35,9 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, folder: str) ->
     A document that loses all its text is left out.
     """
     kept = drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
