@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import ORDER_COLUMNS, folder_names, path_exists
+from ledgerline.sources.tables import ORDER_COLUMNS, folder_names, path_exists, with_input_order
 
 GENERATION = "generation-"
 
@@ -60,6 +60,24 @@ def merge_latest(
     return target
 
 
+def merge_new_files(spark: SparkSession, target: str, source: str, key: Sequence[str], version: str = "updated_at") -> int:
+    """Merge those Parquet files at ``source`` that were not merged before; returns their number.
+
+    A file counts as merged with its path, size and time of change, so one that
+    was rewritten is merged again. These are noted after the merge: a run that
+    is cut off before that merges the same files again, which changes nothing.
+    """
+    noted = os.path.join(target, "merged-files")
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")  # lists them only
+    if path_exists(spark, os.path.join(noted, "_SUCCESS")):
+        files = files.join(spark.read.parquet(noted), files.columns, "left_anti")
+    fresh = files.collect()
+    if fresh:
+        merge_latest(spark, target, with_input_order(spark.read.parquet(*[f.path for f in fresh])), key, version)
+        spark.createDataFrame(fresh, files.schema).write.mode("append").parquet(noted)
+    return len(fresh)
+
+
 def _current(spark: SparkSession, target: str, key: Sequence[str], version: str) -> DataFrame:
     return latest_per_key(spark.read.parquet(_folder(target, _newest(spark, target))), key, version)
 

@@ -6,24 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.upsert import merge_latest, read_current
+from ledgerline.operators.upsert import merge_new_files, read_current
 from ledgerline.plans.layers import layer_root
-from ledgerline.sources.tables import SOURCE_SPECS, read_source
+from ledgerline.sources.tables import SOURCE_SPECS, table_path
 
 
 def _current(spark: SparkSession, source_dir: str, table: str, target_name: str) -> DataFrame:
     target = os.path.join(layer_root(spark, source_dir), "current", target_name)
-    batch = read_source(spark, source_dir, table)
-    key = SOURCE_SPECS[table].key
-    merge_latest(spark, target, batch, key)
-    return read_current(spark, target, key, [c for c in batch.columns if not c.startswith("_src_")])
+    source, key = table_path(spark, source_dir, table), SOURCE_SPECS[table].key
+    merge_new_files(spark, target, source, key)
+    return read_current(spark, target, key, spark.read.parquet(source).columns)
 
 
 def orders_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the order rows into the current-orders table; returns its rows."""
+    """Merge order rows that are new since the last call into the current-orders table; returns its rows."""
     return _current(spark, source_dir, "shop_orders", "orders_current")
 
 
 def customers_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the customer rows into the current-customers table; returns its rows."""
+    """Merge customer rows that are new since the last call into the current-customers table; returns its rows."""
     return _current(spark, source_dir, "customers", "customers_current")

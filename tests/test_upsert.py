@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from ledgerline.operators.upsert import compact, merge_latest, read_current
+from ledgerline.operators.upsert import compact, merge_latest, merge_new_files, read_current
 from ledgerline.sources.tables import SOURCE_SPECS, read_source
 
 
@@ -81,3 +81,24 @@ def test_small_batch_adds_only_its_rows_and_compaction_keeps_the_table(spark, tm
     assert spark.read.parquet(f"{target}/generation-2").count() == before
     merge_latest(spark, target, rows, key)  # older rows sent again change nothing
     assert set(read_current(spark, target, key, cols).collect()) == expected
+
+
+def test_only_new_and_rewritten_files_are_merged(spark, tmp_path):
+    source, target = str(tmp_path / "orders"), str(tmp_path / "current")
+
+    def send(name, *rows):
+        spark.createDataFrame(rows, "id string, status string, updated_at long").coalesce(1).write.mode("overwrite").parquet(f"{source}/{name}")
+
+    def current():
+        return {tuple(r) for r in read_current(spark, target, ["id"], ["id", "status"]).collect()}
+
+    send("day=1", ("a", "new", 1), ("b", "new", 1))
+    assert merge_new_files(spark, target, source, ["id"]) == 1
+    assert merge_new_files(spark, target, source, ["id"]) == 0
+    send("day=2", ("a", "sent", 2))
+    assert merge_new_files(spark, target, source, ["id"]) == 1
+    assert current() == {("a", "sent"), ("b", "new")}
+    send("day=1", ("a", "new", 1), ("b", "paid", 3), ("c", "new", 3))
+    assert merge_new_files(spark, target, source, ["id"]) == 1
+    assert current() == {("a", "sent"), ("b", "paid"), ("c", "new")}
+    assert spark.read.parquet(f"{target}/generation-0").count() == 6
