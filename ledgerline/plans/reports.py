@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import crm, marts, model, sketches, summaries, support, trends
 from ledgerline.operators.baskets import product_pairs
+from ledgerline.operators.cleaning import conform
 from ledgerline.operators.insights import executive_insights as _insights
+from ledgerline.operators.restatements import revenue_by_delivery, store_new_deliveries
 from ledgerline.operators.touches import credit_touches
 from ledgerline.plans.inputs import Sources
+from ledgerline.session import run_folder
+from ledgerline.sources.tables import SOURCE_SPECS, read_source
 
 # ------------------------------------------------------------------ facts
 
@@ -132,6 +136,12 @@ def won_amount_by_touch(spark: SparkSession, source_dir: str) -> DataFrame:
     return credit_touches(won, s.silver("crm_activities"))
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue as known after each monthly delivery of order changes, and how it was corrected."""
+    rows = conform(read_source(spark, source_dir, "shop_orders"), SOURCE_SPECS["shop_orders"])
+    return store_new_deliveries(revenue_by_delivery(rows), run_folder(spark, "revenue-restatements"))
+
+
 def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return marts.warehouse_performance(
