@@ -19,18 +19,16 @@ def product_pairs(lines: DataFrame, part: int = PART) -> DataFrame:
     The products of a large order are dealt into parts, each of which meets the
     whole order in a task of its own.
     """
-    held = lines.where("product_id is not null").select("order_id", "product_id").distinct()
-    sizes = held.groupBy("order_id").agg(F.count("*").alias("size"))
-    held = held.join(sizes.where("size > 1"), "order_id", "left").withColumn("parts", F.expr(f"int(ceil(coalesce(size, 1) / {part}))"))
-    paired = held.where("size > 1")
-    left = paired.select("order_id", F.col("product_id").alias("product_a"), F.expr("pmod(hash(product_id), parts)").alias("part"))
-    right = paired.select("order_id", F.col("product_id").alias("product_b"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    together = left.join(right, ["order_id", "part"]).where("product_a < product_b")
-    together = together.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
-
-    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    baskets = lines.where("product_id is not null").groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    paired = baskets.where("order_id is not null and size(products) > 1")
+    paired = paired.withColumn("part", F.explode(F.expr(f"sequence(0, (size(products) - 1) div {part})"))).repartition("order_id", "part")
+    left = F.slice("products", F.col("part").cast("int") * part + 1, part)
+    together = paired.select(left.alias("left"), F.explode("products").alias("product_b")).select(F.explode("left").alias("product_a"), "product_b")
+    together = together.where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+
+    orders = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("orders"))
     for side in ("a", "b"):
         together = together.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
-    n = sizes.agg(F.count("*").cast("double").alias("n")).scalar()
+    n = baskets.agg(F.count("*").cast("double").alias("n")).scalar()
     lift = F.col("orders_together") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

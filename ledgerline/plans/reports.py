@@ -18,6 +18,9 @@ from ledgerline.plans.inputs import Sources
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import SOURCE_SPECS, read_source
 
+#: Order lines that one task sorts and groups by order.
+LINES_OF_A_TASK = 500_000
+
 # ------------------------------------------------------------------ facts
 
 
@@ -126,7 +129,10 @@ def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every two products sold in the same order, to place and recommend them together."""
     s = Sources(spark, source_dir)
-    return product_pairs(s.silver("order_lines").join(marts.revenue_orders(s.orders).select("order_id"), "order_id", "left_semi"))
+    # Their compressed size says little about the memory that a task needs to sort lines, so their number sets that of the tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, s.raw("order_lines", ordered=False).count() // LINES_OF_A_TASK + 1)
+    lines = s.silver("order_lines").select("order_id", "product_id").repartition(tasks, "order_id")
+    return product_pairs(lines.join(marts.revenue_orders(s.orders).select("order_id"), "order_id", "left_semi"))
 
 
 def won_amount_by_touch(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Product pairs, sessions, touches and costs with rows worked out by hand."""
 
 import datetime as dt
+import re
 
 from ledgerline.operators.baskets import product_pairs
 from ledgerline.operators.costs import margin_at_cost_of_day
 from ledgerline.operators.sessions import merge_sessions, partial_sessions
 from ledgerline.operators.touches import credit_touches
+from ledgerline.plans import reports
+from ledgerline.sources.tables import read_source
 
 
 def at(day, hour=0, minute=0, second=0, micro=0):
@@ -20,6 +23,14 @@ def test_pairs_of_a_large_order(spark):
     assert got["P00", "P29"] == (1, 2, 2, 3 / 4)
 
 
+def test_tasks_follow_the_number_of_lines(spark, sf001, monkeypatch):
+    monkeypatch.setattr(reports, "LINES_OF_A_TASK", 100)
+    lines = read_source(spark, sf001, "order_lines").count()
+    plan = reports.products_bought_together(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = {int(n) for n in re.findall(r"RepartitionByExpression \[order_id#\d+\], (\d+)", plan)}
+    assert lines > 10_000 and dealt == {lines // 100 + 1}
+
+
 def test_sessions_end_after_more_than_six_hours(spark):
     rows = [(1, at(1, 20), "click"), (1, at(2, 2), "purchase"), (1, at(2, 8, 0, 0, 1), "click"), (1, at(2, 8, 0, 0, 1), None), (2, at(1), "x"),
             (None, at(1), "x"), (1, None, "x")]
