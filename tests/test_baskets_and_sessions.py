@@ -64,3 +64,6 @@ def test_cost_of_the_order_date(spark):
     got = {(r.order_id, r.product_id): (r.cost_date, r.unit_cost, r.gross_margin) for r in found.collect()}
     assert got == {("O1", "P1"): (None, 5.0, 10.0), ("O2", "P1"): (dt.date(2024, 1, 5), 6.1, 7.8), ("O3", "P1"): (dt.date(2024, 1, 9), 7.0, None),
                    ("O3", "P2"): (None, None, None)}
+    # Lines are joined by product and day; a search through all costs for each line takes as long as there are costs.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and re.search(r"Join Inner, .*product_id#\d+.*order_date#\d+", plan)
