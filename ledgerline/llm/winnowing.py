@@ -8,6 +8,7 @@ a kept hash, and the kept positions tell where it lies.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,8 +67,29 @@ def _rolling(codes: np.ndarray, gram: int, weight: np.ndarray) -> np.ndarray:
 
 
 def pack(hashes: np.ndarray, positions: np.ndarray) -> str:
-    """Fingerprint as text: for each kept hash 8 hex digits of it and 8 of its position."""
-    return np.stack([hashes, positions], axis=1).astype(">u4").tobytes().hex()
+    """Fingerprint as text, in base64; :func:`unpack` gives the hashes and positions back.
+
+    Holds 4 bytes for each hash. Kept positions are close to each other, so a few
+    bits tell how far each is from the one before; the first byte says how many.
+    """
+    if not len(hashes):
+        return ""
+    steps = np.diff(positions.astype(np.int64), prepend=-1) - 1
+    width = max(1, int(steps.max()).bit_length())
+    bits = (steps[:, None] >> np.arange(width) & 1).astype(np.uint8)
+    return base64.b64encode(bytes([width]) + hashes.astype(">u4").tobytes() + np.packbits(bits).tobytes()).decode()
+
+
+def unpack(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
+    """Kept hashes and their positions, as :func:`winnow` gave them."""
+    if not fingerprint:
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
+    data = np.frombuffer(base64.b64decode(fingerprint), np.uint8)
+    width = int(data[0])
+    n = (len(data) - 1) * 8 // (32 + width)
+    bits = np.unpackbits(data[1 + 4 * n :], count=n * width).reshape(n, width).astype(np.int64)
+    steps = (bits << np.arange(width)).sum(axis=1) + 1
+    return data[1 : 1 + 4 * n].view(">u4").astype(np.uint32), (np.cumsum(steps) - 1).astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
