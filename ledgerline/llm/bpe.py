@@ -34,7 +34,7 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.tables import map_batches
+from ledgerline.llm.tables import kept, map_batches
 
 WORD_END = "</w>"
 #: Words whose encoding a worker remembers, twice: once full, the memory becomes
@@ -213,17 +213,6 @@ class WordTokenizer:
         return sum(counts), " ".join(ids), " ".join(labels)
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One automaton for each worker process, not one for each task."""
-    key = hash(definition)
-    if key not in _tokenizers:
-        _tokenizers[key] = WordTokenizer(definition)
-    return _tokenizers[key]
-
-
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -239,7 +228,7 @@ def encode_documents(docs: DataFrame, definition: str, keep_ids: bool = False) -
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
+        tokenizer = kept("tokenizer", lambda: WordTokenizer(shared.value))
         for batch in batches:
             rows = []
             for text in batch.column(1):

@@ -1,12 +1,15 @@
-"""Words that are hard to encode: every character there is, and very long ones."""
+"""Words that are hard to encode: every character there is, and very long ones; what encoding leaves in memory."""
 
+import gc
 import os
 import time
 import unicodedata
 
+import pyarrow as pa
 import pytest
 
-from ledgerline.llm.bpe import WordTokenizer
+from ledgerline.llm.bpe import WordTokenizer, encode_documents, read_definition
+from ledgerline.llm.tables import map_batches
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +43,14 @@ def test_time_follows_the_length_of_a_word(encoder, path):
         seconds.append(time.process_time() - begin)
         assert n > 100_000 or ids == " ".join(map(str, known.encode(word, add_special_tokens=False).ids))
     assert seconds[2] < 8 * seconds[1] + 1
+
+
+def test_later_steps_find_no_tokenizer_in_memory(spark):
+    docs = spark.range(64).selectExpr("id doc_id", "'some text' text").repartition(8)
+    assert encode_documents(docs, read_definition(spark)).where("n_tokens = 2").count() == 64
+
+    def tokenizers(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "WordTokenizer" for x in gc.get_objects())]})
+
+    assert {r.n for r in map_batches(docs, tokenizers, "n long").collect()} == {0}
