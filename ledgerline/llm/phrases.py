@@ -34,6 +34,8 @@ MAX_WORDS = 5
 OPENED = (1000, 100, 0)
 #: Size of a filter: 8 MB, whatever it holds.
 FILTER_BITS = 26
+#: Tasks that add up the phrases of one rare first word, at most.
+TASKS_OF_A_WORD = 4
 #: Occurrences of phrases that a task adds up before it passes on their counts.
 COUNTED_AT_ONCE = 2_000_000
 
@@ -131,26 +133,33 @@ class Counts:
     def summed(self) -> pa.RecordBatch:
         """One row for each phrase; a neighbour's code only if all its occurrences share it.
 
-        Phrases with the same first word follow each other, as such rows compress better.
+        Phrases with the same count and first word follow each other, as such rows compress better.
         """
         hashes, words, *around = map(np.concatenate, zip(*self.found))
         order = np.argsort(hashes, kind="stable")
         starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
         keys = words[order[starts]]
-        sequence = np.argsort(keys[:, 0], kind="stable")
+        counts = np.diff(starts, append=len(hashes))
+        sequence = np.lexsort((keys[:, 0], counts))
         keys = np.ascontiguousarray(keys[sequence])
         offsets = np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1] * 8
         shared = []
         for codes in around:
             least, most = (f.reduceat(codes[order], starts) for f in (np.minimum, np.maximum))
             shared.append(pa.array(np.where(least == most, least, 0)[sequence], pa.int32()))
-        counts = np.diff(starts, append=len(hashes))[sequence]
         key = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
-        return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(starts)), key, pa.array(counts), *shared], ["lang", "key", "a", "before", "after"])
+        return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(starts)), key, pa.array(counts[sequence]), *shared], ["lang", "key", "a", "before", "after"])
 
 
-def _counted(docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray | bool]]]) -> DataFrame:
-    """Sum what ``phrases_of(words)`` finds: ``lang``, ``key``, ``a`` and whether it is always part of one longer phrase."""
+def _counted(
+    docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray | bool]]], by_first: bool = False
+) -> DataFrame:
+    """Sum what ``phrases_of(words)`` finds: ``lang``, ``key``, ``a`` and whether it is always part of one longer phrase.
+
+    ``by_first`` keeps phrases with the same first word together on their way to
+    the tasks that sum them, so that the word takes space once and not in every
+    row. A frequent word would make such a task too large.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int], Counts] = {}
@@ -165,8 +174,10 @@ def _counted(docs: DataFrame, phrases_of: Callable[[Words], Iterable[tuple[int,
         yield from (one.summed() for one in counts.values())
 
     # The tasks have summed their phrases, so the rows go straight to where they are added up.
-    found = map_batches(docs, run, "lang string, key binary, a long, before int, after int").repartition("lang", "key")
-    found = found.groupBy("lang", "key").agg(F.sum("a").alias("a"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after") for f in (F.min, F.max)])
+    found = map_batches(docs, run, "lang string, key binary, a long, before int, after int")
+    dealt = [F.expr("substring(key, 1, 8)"), F.expr(f"crc32(key) % {TASKS_OF_A_WORD}")] if by_first else []
+    found = found.repartition("lang", *(dealt or ["key"])).groupBy("lang", "key", *dealt)
+    found = found.agg(F.sum("a").alias("a"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after") for f in (F.min, F.max)])
     held = " or ".join(f"(min_{c} = max_{c} and min_{c} <> 0)" for c in ("before", "after"))
     return found.select("lang", "key", "a", F.expr(f"length(key) < {8 * MAX_WORDS} and ({held})").alias("held"))
 
@@ -175,11 +186,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _counted(docs, lambda words: [(1, np.arange(len(words.hashes)), words.hashes, False)])
 
 
-def count_phrases(docs: DataFrame, opened: bytes, frequent: bytes, wanted: bytes) -> DataFrame:
+def count_phrases(docs: DataFrame, opened: bytes, frequent: bytes, wanted: bytes, rare: bool = False) -> DataFrame:
     """Count the phrases that lengthen an opened one by a frequent word, and the wanted ones.
 
     Only for wanted phrases ``held`` says whether they are always part of one
     longer phrase: most phrases turn out rare, and their rows stay small.
+    ``rare`` tells that all opened phrases are rare words.
     """
     filters = docs.sparkSession.sparkContext.broadcast((opened, frequent, wanted))
 
@@ -198,7 +210,7 @@ def count_phrases(docs: DataFrame, opened: bytes, frequent: bytes, wanted: bytes
             yield n, whole[picked], hashes[whole[picked]], asked[picked]
             shorter = hashes
 
-    return _counted(docs, phrases_of)
+    return _counted(docs, phrases_of, by_first=rare)
 
 
 def spelled(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -296,7 +308,7 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000) -> Data
         wanted = saved(wanted.distinct(), "wanted")
         if step >= len(OPENED) and opened.isEmpty() and wanted.isEmpty():
             break
-        found = count_phrases(docs, filter_of(opened), frequent, filter_of(wanted)).where(F.col("a") >= min_count)
+        found = count_phrases(docs, filter_of(opened), frequent, filter_of(wanted), rare=step == 0).where(F.col("a") >= min_count)
         found = found.join(wanted.withColumn("asked", F.lit(True)), ["lang", "key"], "left")
         answered = F.col("asked") | (F.length("key") == 8 * MAX_WORDS)
         found = saved(found.withColumn("held", F.when(answered, F.col("held"))).drop("asked"), "found-phrases")

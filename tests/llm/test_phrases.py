@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import phrases
 from ledgerline.llm.phrases import collocations
 
 
@@ -62,3 +63,21 @@ def test_phrases_equal_the_plain_version(spark, rows, min_count, top):
 
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_phrases_of_a_rare_word_are_summed_in_few_tasks(spark):
+    docs = spark.createDataFrame([("en", " ".join(f"rare w{i}" for i in range(500)))] * 3, "lang string, text string")
+    words = phrases.count_words(docs)
+    opened = phrases.filter_of(words.where("a = 1500"))
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = phrases.count_phrases(docs, opened, phrases.filter_of(words), phrases.filter_of(words.where("false")), rare=True)
+        got = found.select("a", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.a for r in got] == [3] * 500
+    assert len({r.task for r in got}) <= phrases.TASKS_OF_A_WORD
