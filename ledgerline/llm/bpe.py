@@ -18,6 +18,9 @@ spells it, and this path is its encoding.
 Words come from the tokenizer file's own rules: canonical composition, lower
 case, then runs of letters, single digits and runs of other signs. Decoding
 emits the label of every arc, joined by a space.
+
+Known words are kept as one short string each, with one character for each
+token. Ids and labels are looked up for a whole batch of texts at once.
 """
 
 from __future__ import annotations
@@ -26,10 +29,11 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +43,17 @@ from ledgerline.llm.tables import kept, map_batches
 WORD_END = "</w>"
 #: Words whose encoding a worker remembers, twice: once full, the memory becomes
 #: the older one, from which words still in use are taken over.
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 240_000
 
 #: White space as the tokenizer sees it; ``str.split`` would also split at U+001C to U+001F.
 SPACE = regex.compile(r"\s+")
 CONTROLS = regex.compile(r"[\x1c-\x1f]")
 
+#: Arcs and windows that stay in the automaton's tables; they are resolved anew once these are full.
+REMEMBERED_ARCS = 600_000
+#: Characters by which the tokens at a place are remembered.
+WINDOW = 6
+
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -64,14 +73,16 @@ class MergeAutomaton:
         self.born: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.cut: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
+        self.width = max(vocab.values(), default=0) + 1
         for at, (left, right) in enumerate(merges, 1):
             self._add_gadget(at, vocab[left], vocab[right], vocab[left + right])
-        self.longest_end = max([len(token) - len(WORD_END) for token in vocab if token.endswith(WORD_END)], default=0)
-        self.reach: dict[str, int] = {}
-        for token in vocab:
-            if not token.endswith(WORD_END):
-                self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 1))
+        self.ends = {token.removesuffix(WORD_END): i for token, i in vocab.items() if token.endswith(WORD_END)}
+        self.longest_end = max(map(len, self.ends), default=0)
+        inner = [token for token in vocab if not token.endswith(WORD_END)]
+        self.begun = {token[:size] for token in inner for size in range(1, len(token) + 1)}
+        self.choices: dict[str, list[tuple[int, int]]] = {}
+        self.windows: dict[str, list[tuple[int, int]]] = {}
 
     def _add_gadget(self, at: int, left: int, right: int, joined: int) -> None:
         self.born[joined] = at
@@ -82,9 +93,10 @@ class MergeAutomaton:
 
     def follows(self, state: int, token: int) -> bool:
         """Whether the finished automaton has an arc from ``state`` on ``token``."""
-        known = self.arcs.get((state, token))
+        arc = state * self.width + token
+        known = self.arcs.get(arc)
         if known is None:
-            known = self.arcs[state, token] = self._resolve(state, token)
+            known = self.arcs[arc] = self._resolve(state, token)
         return known
 
     def _resolve(self, state: int, token: int) -> bool:
@@ -103,46 +115,81 @@ class MergeAutomaton:
             else:
                 moment, state, token = a - 1, self.parts[state][1], self.parts[token][0]
 
+    def _tokens_at(self, word: str, at: int) -> list[tuple[int, int]]:
+        """Tokens that may stand at a place before the last token, with their lengths; the longest first.
+
+        Mostly the next few characters settle which ones, and the answer is kept for them.
+        """
+        end, last = at, len(word) - 1
+        while end < last and word[at : end + 1] in self.begun:
+            end += 1
+        start = word[at:end]
+        found = self.choices.get(start)
+        if found is None:
+            found = self.choices[start] = [(self.ids[start[:k]], k) for k in range(len(start), 0, -1) if start[:k] in self.ids]
+        if end - at < WINDOW - 1:
+            self.windows[word[at : at + WINDOW]] = found
+        return found
+
+    def forget(self) -> None:
+        """Empty the tables that grow with the words read."""
+        self.arcs.clear()
+        self.windows.clear()
+
     def encode(self, word: str) -> list[int]:
         """Token ids of one word given in the byte alphabet.
 
         Follows the longest arc first and steps back from dead ends; the one
         path that reads the whole word is found either way.
         """
-        ids, reach, arcs, n = self.ids, self.reach, self.arcs, len(word)
+        ends, windows, arcs, width, far = self.ends, self.windows, self.arcs, self.width, len(word) - self.longest_end
         path: list[int] = []
-        sizes: list[int] = []
-        at, state, size = 0, -1, n
+        steps: list[tuple[int, int, Iterator[tuple[int, int]]]] = []  # each token's place and state, and what else may stand there
+        at, state = 0, -1
         while True:
-            if size == n - at:
-                token = ids.get(word[at:] + WORD_END) if size <= self.longest_end else None
-                if token is not None and (state < 0 or self.follows(state, token)):
+            if at >= far:
+                token = ends.get(word[at:])
+                if token is not None and (state < 0 or arcs.get(state * width + token) or self.follows(state, token)):
                     path.append(token)
                     return path
-                size = min(size - 1, reach.get(word[at : at + 4], 3))
-            while size:
-                token = ids.get(word[at : at + size])
-                if token is not None:
-                    fits = state < 0 or arcs.get((state, token))
+            found = windows.get(word[at : at + WINDOW])
+            left = iter(self._tokens_at(word, at) if found is None else found)
+            while True:
+                for token, size in left:
+                    fits = state < 0 or arcs.get(state * width + token)
                     if fits is None:
                         fits = self.follows(state, token)
                     if fits:
                         break
-                size -= 1
-            if size:
-                path.append(token)
-                sizes.append(size)
-                at, state, size = at + size, token, n - at - size
-            elif path:
-                path.pop()
-                size = sizes.pop()
-                at -= size
-                state, size = path[-1] if path else -1, size - 1
-            else:
-                raise ValueError(f"no path spells {word!r}")
-
-
-_has_tokens = itemgetter(0)
+                else:
+                    if not path:
+                        raise ValueError(f"no path spells {word!r}")
+                    path.pop()
+                    at, state, left = steps.pop()
+                    continue
+                break
+            path.append(token)
+            steps.append((at, state, left))
+            at, state = at + size, token
+
+
+class Memory:
+    """Values made from words; those not used for long are forgotten."""
+
+    def __init__(self) -> None:
+        self.recent: dict[str, str] = {}
+        self.older: dict[str, str] = {}
+
+    def learn(self, word: str, make: Callable[[str], str]) -> str:
+        """The value of a word that is not among the recent ones."""
+        found = self.older.get(word)
+        if found is None:
+            found = make(word)
+        if len(self.recent) >= REMEMBERED_WORDS:
+            self.older = self.recent.copy()
+            self.recent.clear()
+        self.recent[word] = found
+        return found
 
 
 class WordTokenizer:
@@ -162,59 +209,62 @@ class WordTokenizer:
         pieces = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pieces["pattern"]["Regex"])
         self.alphabet = byte_alphabet()
-        self.known: dict[str, tuple[int, str, str]] = {}
-        self.older: dict[str, tuple[int, str, str]] = {}
-        self.known_pieces: dict[str, list[int]] = {}
+        self.runs, self.words = Memory(), Memory()
+        names = self.automaton.labels | {i: t for t, i in self.added.items()}
+        self.labels = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
+        self.decimals = pa.array(map(str, range(len(self.labels))), pa.large_string())
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        found = self.known_pieces.get(piece)
-        if found is None:
-            spelled = piece if piece.isascii() else "".join([self.alphabet[b] for b in piece.encode()])
-            found = self.known_pieces[piece] = self.automaton.encode(spelled)
-        return found
+    def _encode_piece(self, piece: str) -> str:
+        spelled = piece if piece.isascii() else "".join([self.alphabet[b] for b in piece.encode()])
+        if len(self.automaton.arcs) + len(self.automaton.windows) > REMEMBERED_ARCS:
+            self.automaton.forget()
+        return "".join(map(chr, self.automaton.encode(spelled)))
 
-    def _encode_run(self, run: str) -> tuple[int, str, str]:
-        """Token count, ids and labels of a run without white space.
+    def _encode_run(self, run: str) -> str:
+        """Tokens of a run without white space, each as the character with its id.
 
         The character tables of the tokenizers library are newer than Python's,
         to which new letters are not printable; runs with such ones are left to
         the library's rules.
         """
         if not run.isprintable():
-            ids = [i for piece, _ in self.cut(self.normalise(run)) for i in self.automaton.encode(piece)]
-        else:
-            if run.isascii():
-                run = run.lower()
-            else:  # one capital at a time, without the rule for a final sigma
-                run = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-            ids = [i for piece in self.pieces.findall(run) for i in self._encode_piece(piece)]
-        labels = self.automaton.labels
-        return len(ids), " ".join(map(str, ids)), " ".join([labels[i] for i in ids])
-
-    def _learn(self, run: str) -> tuple[int, str, str]:
-        found = self.older.get(run) or self._encode_run(run)
-        self.known[run] = found
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
-            self.known_pieces.clear()
-            self.automaton.arcs.clear()
-        return found
-
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """Number of tokens, the decimal ids and the decoded text, each joined by one space."""
-        runs: list[tuple[int, str, str]] = []
+            return "".join([chr(i) for piece, _ in self.cut(self.normalise(run)) for i in self.automaton.encode(piece)])
+        if run.isascii():
+            run = run.lower()
+        else:  # one capital at a time, without the rule for a final sigma
+            run = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
+        known, learn, make = self.words.recent, self.words.learn, self._encode_piece
+        pieces = [run] if run.isalpha() else self.pieces.findall(run)
+        return "".join([known.get(piece) or learn(piece, make) for piece in pieces])
+
+    def tokens(self, text: str) -> np.ndarray:
+        """Token ids of a whole text."""
+        found: list[str] = []
         for k, part in enumerate(self.split_added.split(text) if self.split_added else [text]):
             if k % 2:
-                runs.append((1, str(self.added[part]), part))
+                found.append(chr(self.added[part]))
             else:
-                found = SPACE.split(part) if CONTROLS.search(part) else part.split()
-                runs += [self.known.get(run) or self._learn(run) for run in found if run]
-        counts, ids, labels = zip(*filter(_has_tokens, runs)) if any(map(_has_tokens, runs)) else ((), (), ())
-        return sum(counts), " ".join(ids), " ".join(labels)
+                runs = filter(None, SPACE.split(part)) if CONTROLS.search(part) else part.split()
+                known, learn, make = self.runs.recent, self.runs.learn, self._encode_run
+                found += [known.get(run) or learn(run, make) for run in runs]
+        return np.frombuffer("".join(found).encode("utf-32-le", "surrogatepass"), np.int32)
+
+    def joined(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Decimal ids and decoded text of every text, each joined by one space."""
+        taken = pa.array(ids)
+        decimals, labels = (pa.ListArray.from_arrays(bounds, names.take(taken)) for names in (self.decimals, self.labels))
+        space = pa.scalar(" ", pa.large_string())
+        return pc.binary_join(decimals, space), pc.binary_join(labels, space)
+
+    def encode(self, text: str) -> tuple[int, str, str]:
+        """Number of tokens, the decimal ids and the decoded text, each joined by one space."""
+        ids = self.tokens(text)
+        decimals, decoded = self.joined(ids, np.array([0, len(ids)], np.int32))
+        return len(ids), decimals[0].as_py(), decoded[0].as_py()
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+def sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
 
 
 def encode_documents(docs: DataFrame, definition: str, keep_ids: bool = False) -> DataFrame:
@@ -229,17 +279,16 @@ def encode_documents(docs: DataFrame, definition: str, keep_ids: bool = False) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = kept("tokenizer", lambda: WordTokenizer(shared.value))
+        names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                count, ids, decoded = tokenizer.encode(text.as_py() or "")
-                row = [count, sha256(ids), sha256(decoded)]
-                rows.append(row + [[int(i) for i in ids.split()], decoded] if keep_ids else row)
-            columns = [list(c) for c in zip(*rows)] or [[] for _ in range(5 if keep_ids else 3)]
-            types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names[: len(arrays) + 1])
+            found = [tokenizer.tokens(text.as_py() or "") for text in batch.column(1)]
+            ids = np.concatenate([np.empty(0, np.int32), *found])
+            bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            decimals, decoded = tokenizer.joined(ids, bounds)
+            columns = [batch.column(0), pa.array(np.diff(bounds), pa.int64()), sha256(decimals), sha256(decoded)]
+            if keep_ids:
+                columns += [pa.ListArray.from_arrays(bounds, ids), decoded.cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
     schema = ENCODED + (", ids array<int>, decoded string" if keep_ids else "")
     return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), run, schema)

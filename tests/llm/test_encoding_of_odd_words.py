@@ -54,3 +54,16 @@ def test_later_steps_find_no_tokenizer_in_memory(spark):
             yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "WordTokenizer" for x in gc.get_objects())]})
 
     assert {r.n for r in map_batches(docs, tokenizers, "n long").collect()} == {0}
+
+
+def test_a_known_word_is_not_encoded_again_for_its_capitals_or_signs(path):
+    with open(path, encoding="utf-8") as f:
+        encoder = WordTokenizer(f.read())
+    words = ["".join("abdeginorst"[k // 11**i % 11] for i in range(5)) for k in range(130_000)]
+    encode, searched = encoder.automaton.encode, []
+    encoder.automaton.encode = lambda word: searched.append(word) or encode(word)
+    first = encoder.encode(" ".join(words))
+    assert len(searched) == len(words)
+    assert encoder.encode(" ".join(map(str.capitalize, words))) == first
+    assert encoder.encode(" ".join(f"{word}," for word in words))[0] == first[0] + len(words)
+    assert len(searched) == len(words) + 1
