@@ -143,6 +143,15 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def compressed(data: bytes) -> bytes:
+    """``data`` in less space, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def pack_sorted(ranked: np.ndarray) -> bytes:
     """Sorted hashes as their differences, whose highest bytes are mostly 0."""
     return to_planes(np.diff(ranked, prepend=np.uint64(0)))
